@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import rows as row_ops
-from salesmart.plans import reports, star
+from salesmart.plans import approx, arrivals, bronze, identity, pipeline, publish, quality, reports, star
+from salesmart.session import new_work_dir
+from salesmart.sources import landing
 from salesmart.sources.tables import TABLE_NAMES, read_table
+from salesmart.sources.warehouse import Warehouse
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,3 +244,208 @@ def sampled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stamp_load_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines stamped with the job's start time, to the second."""
     return row_ops.stamp_load_time(_lines(spark, tables_dir))
+
+
+# -- data quality and feed arrival ----------------------------------------------------
+
+
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing rows that occur more than once, with their copy counts."""
+    return quality.duplicate_lines(_lines(spark, tables_dir))
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files that repeat the content of a file written earlier."""
+    return quality.redelivered_files(
+        _lines(spark, tables_dir), read_table(spark, tables_dir, "landing_files")
+    )
+
+
+def conflicting_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension keys whose lines disagree on attributes."""
+    return quality.conflicting_attributes(_lines(spark, tables_dir))
+
+
+def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose keys have no stored dimension member, per dimension."""
+    return quality.orphan_fact_keys(
+        _lines(spark, tables_dir),
+        *[read_table(spark, tables_dir, t) for t in (
+            "known_customers", "known_products", "known_orders", "known_locations")],
+    )
+
+
+def calendar_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per order year and whether the 2011-2015 calendar covers it."""
+    return quality.calendar_coverage(_lines(spark, tables_dir))
+
+
+def column_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL values per column of the landing rows."""
+    return quality.column_null_counts(_lines(spark, tables_dir))
+
+
+def unparsed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-date texts that name no real day."""
+    return quality.unparsed_dates(_lines(spark, tables_dir))
+
+
+def segment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose lines show segments their stored rows lack."""
+    return quality.segment_drift(
+        _lines(spark, tables_dir), read_table(spark, tables_dir, "known_customers")
+    )
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids linked by name and location into probable persons."""
+    return identity.customer_identity_groups(_lines(spark, tables_dir))
+
+
+def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files that landed over an hour after they were sent."""
+    return arrivals.late_files(
+        _lines(spark, tables_dir), read_table(spark, tables_dir, "landing_files"), 3600
+    )
+
+
+def batch_arrival_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, rows, send time and last landing per feed batch."""
+    return arrivals.batch_arrival_stats(
+        _lines(spark, tables_dir), read_table(spark, tables_dir, "landing_files")
+    )
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files sent, files late and the worst lag per sending day."""
+    return arrivals.arrival_lag(
+        _lines(spark, tables_dir), read_table(spark, tables_dir, "landing_files"), 3600
+    )
+
+
+# -- approximate aggregates --------------------------------------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per order month."""
+    return approx.approx_distinct_customers(_lines(spark, tables_dir))
+
+
+def approx_sales_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated sales percentiles per category."""
+    return approx.approx_sales_quantiles(_lines(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty products on most order lines."""
+    return approx.approx_top_products(_lines(spark, tables_dir), 20)
+
+
+# -- landing checks, ingest, star build, publishing --------------------------------------
+
+
+def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing header name mapped to its column name, with clashes flagged."""
+    return bronze.normalize_columns(read_table(spark, tables_dir, "landing_files"))
+
+
+def landing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing file accepted or rejected by its header."""
+    return bronze.landing_validation(read_table(spark, tables_dir, "landing_files"))
+
+
+def bad_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines split into bronze and a quarantine; counts per file and reason."""
+    work = new_work_dir(spark, "triage")
+    result = bronze.triage(
+        _lines(spark, tables_dir),
+        read_table(spark, tables_dir, "landing_files"),
+        f"{work}/bronze",
+        f"{work}/quarantine",
+    )
+    return result.counts
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines typed and written as bronze, read back."""
+    written = bronze.ingest(_lines(spark, tables_dir), f"{new_work_dir(spark, 'ingest')}/bronze")
+    if written is None:
+        return star.fact_sales(_lines(spark, tables_dir)).limit(0)
+    return written
+
+
+def bronze_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written bronze table's columns and types, read back."""
+    path = f"{new_work_dir(spark, 'ingest')}/bronze"
+    bronze.ingest(_lines(spark, tables_dir), path)
+    return bronze.bronze_schema(spark, path)
+
+
+def _stored_dimensions(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {
+        "dim_customer": read_table(spark, tables_dir, "known_customers"),
+        "dim_product": read_table(spark, tables_dir, "known_products"),
+        "dim_order": read_table(spark, tables_dir, "known_orders"),
+        "dim_location": read_table(spark, tables_dir, "known_locations"),
+    }
+
+
+def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold star built from the lines and the stored dimensions; row counts."""
+    lines = bronze.to_bronze(_lines(spark, tables_dir))
+    built = publish.build_star(
+        lines,
+        f"{new_work_dir(spark, 'star')}/gold",
+        stored=_stored_dimensions(spark, tables_dir),
+        as_of=AS_OF,
+    )
+    return built.counts
+
+
+def _warehouse_with_ledger(spark: SparkSession, tables_dir: str) -> Warehouse:
+    warehouse = Warehouse("parquet", f"{new_work_dir(spark, 'warehouse')}")
+    warehouse.seed_ledger(read_table(spark, tables_dir, "loaded_batches"))
+    return warehouse
+
+
+def publish_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star published to a Parquet warehouse whose ledger holds loaded_batches."""
+    lines = bronze.to_bronze(_lines(spark, tables_dir))
+    built = publish.build_star(
+        lines,
+        f"{new_work_dir(spark, 'star')}/gold",
+        stored=_stored_dimensions(spark, tables_dir),
+        as_of=AS_OF,
+    )
+    tables = {name: built.table(spark, name) for name in publish.GOLD_TABLES}
+    return publish.publish_star(spark, tables, _warehouse_with_ledger(spark, tables_dir))
+
+
+def end_to_end_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header check, ingest, star build and publish in order; every table written."""
+    return pipeline.run_load(
+        spark,
+        _lines(spark, tables_dir),
+        read_table(spark, tables_dir, "landing_files"),
+        new_work_dir(spark, "load"),
+        _warehouse_with_ledger(spark, tables_dir),
+        stored=_stored_dimensions(spark, tables_dir),
+        as_of=AS_OF,
+    )
+
+
+def append_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows of batches the warehouse has not loaded yet."""
+    return publish.new_fact_batches(
+        star.fact_sales(_lines(spark, tables_dir)),
+        read_table(spark, tables_dir, "loaded_batches"),
+    )
+
+
+def csv_batch_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines exported as landing CSV files of 200 rows, read back."""
+    from salesmart.schema import ORDER_LINE_COLUMNS
+
+    folder = f"{new_work_dir(spark, 'export')}/landing"
+    landing.export_landing_csv(row_ops.assign_batches(_lines(spark, tables_dir), 200), folder, 200)
+    return landing.read_landing_csv(spark, folder, ORDER_LINE_COLUMNS)
