@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import order_date
 
-_ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 # HyperLogLog++ relative standard deviation: 1%, so a 5% error is five
 # standard deviations away.  Small groups are counted exactly by the
@@ -26,7 +27,7 @@ def approx_distinct_customers(lines: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     d = order_date("order_date")
     return lines.groupBy(F.year(d).alias("year"), F.month(d).alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"),
-        F.count(_ONE).alias("line_count"),
+        F.count(_one()).alias("line_count"),
     )
 
 
@@ -38,7 +39,7 @@ def approx_sales_quantiles(
         F.col("category").isNotNull() & F.col("sales").isNotNull() & ~F.isnan("sales")
     )
     q = F.percentile_approx("sales", list(quantiles), accuracy)
-    return kept.groupBy("category").agg(F.count(_ONE).alias("n"), q.alias("_q")).select(
+    return kept.groupBy("category").agg(F.count(_one()).alias("n"), q.alias("_q")).select(
         "category",
         "n",
         *[F.col("_q")[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"])],
@@ -56,7 +57,7 @@ def approx_top_products(lines: DataFrame, k: int = 20) -> DataFrame:
     counts = (
         lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.count(_ONE).cast("double").alias("line_count_estimate"))
+        .agg(F.count(_one()).cast("double").alias("line_count_estimate"))
     )
     order = [F.col("line_count_estimate").desc(), F.col("product_id").asc()]
     best = counts.orderBy(*order).limit(k)

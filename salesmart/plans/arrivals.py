@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import parse_timestamp_ntz, seconds_between
 
-_ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 
 def file_send_times(lines: DataFrame) -> DataFrame:
@@ -49,8 +50,8 @@ def arrival_lag(lines: DataFrame, landing_files: DataFrame, limit: int = 3600) -
         file_lags(lines, landing_files)
         .groupBy(F.to_date("event_time").alias("event_date"))
         .agg(
-            F.count(_ONE).alias("file_count"),
-            F.count(F.when(F.col("lag_seconds") > limit, _ONE)).alias("late_file_count"),
+            F.count(_one()).alias("file_count"),
+            F.count(F.when(F.col("lag_seconds") > limit, _one())).alias("late_file_count"),
             F.max("lag_seconds").alias("max_lag_seconds"),
         )
     )
@@ -62,7 +63,7 @@ def batch_arrival_stats(lines: DataFrame, landing_files: DataFrame) -> DataFrame
         lines.where(F.col("batch_id").isNotNull())
         .groupBy("batch_id", "file_name")
         .agg(
-            F.count(_ONE).alias("_rows"),
+            F.count(_one()).alias("_rows"),
             F.min(parse_timestamp_ntz("event_time")).alias("_sent"),
         )
     )
@@ -73,7 +74,7 @@ def batch_arrival_stats(lines: DataFrame, landing_files: DataFrame) -> DataFrame
         per_file.join(landed, "file_name", "left")
         .groupBy("batch_id")
         .agg(
-            F.count(_ONE).alias("file_count"),
+            F.count(_one()).alias("file_count"),
             F.sum("_rows").alias("row_count"),
             F.min("_sent").cast("timestamp").alias("first_event_time"),
             F.max("_landed").cast("timestamp").alias("last_written_at"),

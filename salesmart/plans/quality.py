@@ -17,7 +17,8 @@ from salesmart.functions import order_date
 from salesmart.operators.rows import null_safe_anti_join
 from salesmart.plans.star import DEFAULT_CALENDAR
 
-_ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 # Key and attribute columns of each dimension, as the order lines carry them.
 DIMENSION_ATTRIBUTES = {
@@ -36,7 +37,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.groupBy(*lines.columns)
-        .agg(F.count(_ONE).alias("occurrences"))
+        .agg(F.count(_one()).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
 
@@ -49,9 +50,9 @@ def conflicting_attributes(lines: DataFrame) -> DataFrame:
     """
     parts = []
     for name, (keys, attrs) in DIMENSION_ATTRIBUTES.items():
-        variants = lines.groupBy(*keys, *attrs).agg(F.count(_ONE).alias("_n"))
+        variants = lines.groupBy(*keys, *attrs).agg(F.count(_one()).alias("_n"))
         per_key = variants.groupBy(*keys).agg(
-            F.count(_ONE).alias("variant_count"), F.sum("_n").alias("line_count")
+            F.count(_one()).alias("variant_count"), F.sum("_n").alias("line_count")
         )
         parts.append(
             per_key.where(F.col("variant_count") >= 2).select(
@@ -85,23 +86,23 @@ def orphan_fact_keys(
     }
     parts = []
     for name, (keys, _) in DIMENSION_ATTRIBUTES.items():
-        per_key = lines.groupBy(*keys).agg(F.count(_ONE).alias("_n"))
+        per_key = lines.groupBy(*keys).agg(F.count(_one()).alias("_n"))
         members = stored[name].select(*keys).distinct()
         missing = null_safe_anti_join(per_key, members, keys)
         parts.append(
             missing.agg(
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("missing_rows"),
-                F.count(_ONE).alias("missing_keys"),
+                F.count(_one()).alias("missing_keys"),
             ).select(F.lit(name).alias("dimension"), "missing_rows", "missing_keys")
         )
     lo, hi = (F.lit(x).cast("date") for x in calendar)
-    per_text = lines.groupBy("order_date").agg(F.count(_ONE).alias("_n"))
+    per_text = lines.groupBy("order_date").agg(F.count(_one()).alias("_n"))
     d = order_date("order_date")
     parts.append(
         per_text.where(d.isNull() | ~d.between(lo, hi))
         .agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("missing_rows"),
-            F.count(_ONE).alias("missing_keys"),
+            F.count(_one()).alias("missing_keys"),
         )
         .select(F.lit("date").alias("dimension"), "missing_rows", "missing_keys")
     )
@@ -113,7 +114,7 @@ def calendar_coverage(lines: DataFrame, calendar_years: tuple[int, int] = (2011,
     year = F.year(order_date("order_date"))
     return (
         lines.groupBy(year.alias("year"))
-        .agg(F.count(_ONE).alias("line_count"))
+        .agg(F.count(_one()).alias("line_count"))
         .withColumn(
             "in_calendar",
             F.when(F.col("year").isNotNull(), F.col("year").between(*calendar_years)),
@@ -125,8 +126,8 @@ def column_null_counts(lines: DataFrame) -> DataFrame:
     """NULLs per column, in one scan: one conditional count per column, then unpivot."""
     cols = lines.columns
     counts = lines.agg(
-        F.count(_ONE).alias("_rows"),
-        *[F.count(F.when(F.col(c).isNull(), _ONE)).alias(f"_n{i}") for i, c in enumerate(cols)],
+        F.count(_one()).alias("_rows"),
+        *[F.count(F.when(F.col(c).isNull(), _one())).alias(f"_n{i}") for i, c in enumerate(cols)],
     )
     stacked = F.explode(
         F.array(
@@ -149,7 +150,7 @@ def unparsed_dates(lines: DataFrame) -> DataFrame:
     """The order-date texts that name no real day, with their line counts."""
     return (
         lines.groupBy("order_date")
-        .agg(F.count(_ONE).alias("row_count"))
+        .agg(F.count(_one()).alias("row_count"))
         .where(order_date("order_date").isNull())
     )
 
@@ -163,7 +164,7 @@ def segment_drift(lines: DataFrame, known_customers: DataFrame) -> DataFrame:
     seen = (
         lines.where(F.col("customer_id").isNotNull() & F.col("segment").isNotNull())
         .groupBy("customer_id", "segment")
-        .agg(F.count(_ONE).alias("line_count"))
+        .agg(F.count(_one()).alias("line_count"))
     )
     stored = known_customers.where(F.col("customer_id").isNotNull()).groupBy(
         "customer_id"
@@ -196,18 +197,18 @@ def redelivered_files(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
         F.hash(*content).alias("_h2"),
     ).distinct()
     fingerprints = rows.groupBy("file_name").agg(
-        F.count(_ONE).alias("_distinct"),
+        F.count(_one()).alias("_distinct"),
         F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
         F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"),
     )
-    row_count = lines.groupBy("file_name").agg(F.count(_ONE).alias("row_count"))
+    row_count = lines.groupBy("file_name").agg(F.count(_one()).alias("row_count"))
     files = fingerprints.join(row_count, "file_name").join(
         landing_files.select("file_name", "written_at"), "file_name"
     )
     fp = ["_distinct", "_s1", "_s2"]
     first = files.groupBy(*fp).agg(
         F.min(F.struct("written_at", "file_name")).alias("_orig"),
-        F.count(_ONE).alias("_copies"),
+        F.count(_one()).alias("_copies"),
     )
     return (
         files.join(first.where(F.col("_copies") > 1), fp)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from salesmart.functions import is_weekend, order_date
 from salesmart.operators.numbering import number_rows, running_sum
 
-_ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 
 def _sum0(c: str, alias: str, cast: str = "double"):
@@ -48,7 +49,7 @@ def quarterly_sales_by_region_category(lines: DataFrame) -> DataFrame:
             "sales",
         )
         .groupBy("year", "quarter", "region", "category")
-        .agg(F.count(_ONE).alias("line_count"), F.sum("sales").alias("sales_total"))
+        .agg(F.count(_one()).alias("line_count"), F.sum("sales").alias("sales_total"))
     )
 
 
@@ -61,7 +62,7 @@ def monthly_sales_by_market(lines: DataFrame) -> DataFrame:
         )
         .groupBy("year", "month", "market")
         .agg(
-            F.count(_ONE).alias("line_count"),
+            F.count(_one()).alias("line_count"),
             F.sum("sales").alias("sales_total"),
             F.sum("profit").alias("profit_total"),
         )
@@ -73,7 +74,7 @@ def profit_by_subcategory(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("category", "sub_category")
         .agg(
-            F.count(_ONE).alias("line_count"),
+            F.count(_one()).alias("line_count"),
             F.sum("sales").alias("sales_total"),
             F.sum("profit").alias("profit_total"),
         )
@@ -93,7 +94,7 @@ def top_customers(lines: DataFrame, k: int = 10) -> DataFrame:
         .agg(
             _sum0("sales", "sales_total"),
             F.count_distinct("order_id").alias("order_count"),
-            F.count(_ONE).alias("line_count"),
+            F.count(_one()).alias("line_count"),
         )
     )
     best = per_customer.orderBy(
@@ -159,7 +160,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     first = months.withColumn("cohort", F.min("m").over(Window.partitionBy("customer_id")))
     active = (
         first.groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since"))
-        .agg(F.count(_ONE).alias("active_customers"))
+        .agg(F.count(_one()).alias("active_customers"))
     )
     size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
         Window.partitionBy("cohort")
@@ -183,7 +184,7 @@ def running_daily_sales(lines: DataFrame) -> DataFrame:
         with_order_date(lines)
         .where(F.col("odate").isNotNull())
         .groupBy(F.col("odate").alias("order_date"))
-        .agg(F.count(_ONE).alias("line_count"), _sum0("sales", "day_sales"))
+        .agg(F.count(_one()).alias("line_count"), _sum0("sales", "day_sales"))
     )
     ytd = Window.partitionBy(F.year("order_date")).orderBy("order_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -238,10 +239,10 @@ def discount_band_profit(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy(discount_band().alias("band"))
         .agg(
-            F.count(_ONE).alias("line_count"),
+            F.count(_one()).alias("line_count"),
             F.sum("sales").alias("sales_total"),
             F.sum("profit").alias("profit_total"),
-            F.count(F.when(F.col("profit") < 0, _ONE)).alias("loss_lines"),
+            F.count(F.when(F.col("profit") < 0, _one())).alias("loss_lines"),
         )
     )
 
@@ -251,7 +252,7 @@ def shipping_cost_by_mode(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("ship_mode", "order_priority")
         .agg(
-            F.count(_ONE).alias("line_count"),
+            F.count(_one()).alias("line_count"),
             F.sum("shipping_cost").alias("shipping_total"),
             F.sum("sales").alias("sales_total"),
         )
@@ -268,7 +269,7 @@ def order_summary(lines: DataFrame) -> DataFrame:
         .agg(
             F.min("customer_id").alias("customer_id"),
             F.min("odate").alias("order_date"),
-            F.count(_ONE).alias("line_count"),
+            F.count(_one()).alias("line_count"),
             F.count_distinct("product_id").alias("product_count"),
             _sum0("quantity", "quantity_total", "bigint"),
             _sum0("sales", "sales_total"),
@@ -283,7 +284,7 @@ def weekend_sales(lines: DataFrame) -> DataFrame:
         with_order_date(lines)
         .where(F.col("odate").isNotNull())
         .groupBy(F.year("odate").alias("year"), is_weekend("odate").alias("is_weekend"))
-        .agg(F.count(_ONE).alias("line_count"), _sum0("sales", "sales_total"))
+        .agg(F.count(_one()).alias("line_count"), _sum0("sales", "sales_total"))
     )
 
 
@@ -304,7 +305,7 @@ def loss_making_products(lines: DataFrame) -> DataFrame:
         lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
-            F.count(_ONE).alias("line_count"),
+            F.count(_one()).alias("line_count"),
             _sum0("sales", "sales_total"),
             F.sum("profit").alias("profit_total"),
         )
@@ -331,9 +332,9 @@ def basket_size_histogram(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.count(_ONE).alias("basket_size"))
+        .agg(F.count(_one()).alias("basket_size"))
         .groupBy("basket_size")
-        .agg(F.count(_ONE).alias("order_count"))
+        .agg(F.count(_one()).alias("order_count"))
     )
 
 
@@ -362,7 +363,7 @@ def daily_sales_calendar(
         with_order_date(lines)
         .where(F.col("odate").between(lo, hi))
         .groupBy(F.col("odate").alias("date"))
-        .agg(F.count(_ONE).alias("n"), F.sum("sales").alias("s"))
+        .agg(F.count(_one()).alias("n"), F.sum("sales").alias("s"))
     )
     return days.join(daily, "date", "left").select(
         "date",
@@ -448,7 +449,7 @@ def median_order_value(lines: DataFrame) -> DataFrame:
         orders, [F.col("market").asc_nulls_last(), F.col("value").asc()], "_pos"
     )
     bounds = numbered.groupBy("market").agg(
-        F.count(_ONE).alias("order_count"), F.min("_pos").alias("_first")
+        F.count(_one()).alias("order_count"), F.min("_pos").alias("_first")
     )
     mids = bounds.select(
         "market",
@@ -484,7 +485,7 @@ def product_pair_counts(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     )
     frequent = (
         baskets.groupBy("product_id")
-        .agg(F.count(_ONE).alias("_n"))
+        .agg(F.count(_one()).alias("_n"))
         .where(F.col("_n") >= min_orders)
         .select("product_id")
     )
@@ -495,6 +496,6 @@ def product_pair_counts(lines: DataFrame, min_orders: int = 3) -> DataFrame:
         a.join(b, "order_id")
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
-        .agg(F.count(_ONE).alias("order_count"))
+        .agg(F.count(_one()).alias("order_count"))
         .where(F.col("order_count") >= min_orders)
     )

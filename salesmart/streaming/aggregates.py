@@ -27,7 +27,8 @@ from salesmart.functions import order_date, parse_timestamp
 from salesmart.sources.lake import read_if_exists, write_lake_table
 from salesmart.streaming.source import EpochTable, landing_stream, run_available
 
-_ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 
 def streaming_daily_sales(
@@ -43,7 +44,7 @@ def streaming_daily_sales(
         order_date("order_date").alias("order_date"), "sales"
     )
     totals = stream.groupBy("order_date").agg(
-        F.count(_ONE).alias("line_count"), F.sum("sales").alias("_sales")
+        F.count(_one()).alias("line_count"), F.sum("sales").alias("_sales")
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
@@ -94,7 +95,7 @@ def streaming_hourly_counts(
 
     def store(batch: DataFrame, epoch: int) -> None:
         table.write(
-            batch.groupBy("event_hour", "file_name").agg(F.count(_ONE).alias("rows")), epoch
+            batch.groupBy("event_hour", "file_name").agg(F.count(_one()).alias("rows")), epoch
         )
 
     run_available(stream, checkpoint, store)
@@ -142,7 +143,7 @@ def event_time_window_counts(
         .where(F.col("event_ts").isNotNull())
         .withWatermark("event_ts", watermark)
         .groupBy(F.window("event_ts", window).alias("w"))
-        .agg(F.count(_ONE).alias("row_count"))
+        .agg(F.count(_one()).alias("row_count"))
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
