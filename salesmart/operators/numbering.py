@@ -31,32 +31,51 @@ def number_rows(
     Rows tied on every sort key get consecutive numbers in no set order, so
     ``order_by`` should break every tie that matters to the caller.
     """
-    parts = num_partitions or int(
-        df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    )
-    tagged = (
-        df.repartitionByRange(parts, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("__nr_mid", F.monotonically_increasing_id())
-        .withColumn("__nr_part", F.shiftright("__nr_mid", _LOW_BITS))
-        .withColumn("__nr_pos", F.col("__nr_mid").bitwiseAND(F.lit(_LOW_MASK)))
-    )
-    sizes = tagged.groupBy("__nr_part").agg(F.count(F.lit(1)).alias("__nr_size"))
+    ranged, sizes = _ranged(df, order_by, num_partitions)
     offsets = sizes.select(
         "__nr_part",
-        (
+        F.coalesce(
             F.sum("__nr_size").over(
                 Window.orderBy("__nr_part").rowsBetween(Window.unboundedPreceding, -1)
-            )
+            ),
+            F.lit(0),
         ).alias("__nr_offset"),
-    ).fillna(0, subset=["__nr_offset"])
+    )
     return (
-        tagged.join(F.broadcast(offsets), "__nr_part")
+        _positions(ranged, order_by)
+        .join(F.broadcast(offsets), "__nr_part")
         .withColumn(name, F.col("__nr_offset") + F.col("__nr_pos") + F.lit(1))
         .drop("__nr_mid", "__nr_part", "__nr_pos", "__nr_offset")
     )
 
 
+def _ranged(df: DataFrame, order_by: Sequence[Column], num_partitions: int | None, value=None):
+    """Range-partition ``df`` and count (and optionally sum) each partition.
+
+    The counting branch reads the same range exchange without sorting it,
+    so Spark can reuse the shuffle for both branches.
+    """
+    parts = num_partitions or int(
+        df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    )
+    ranged = df.repartitionByRange(parts, *order_by)
+    aggs = [F.count(F.lit(1)).alias("__nr_size")]
+    if value is not None:
+        aggs.append(F.sum(value).alias("__nr_total"))
+    sizes = ranged.groupBy(F.spark_partition_id().cast("long").alias("__nr_part")).agg(*aggs)
+    return ranged, sizes
+
+
+def _positions(ranged: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """Sort each range partition and tag rows with (partition, position)."""
+    return (
+        ranged.sortWithinPartitions(*order_by)
+        .withColumn("__nr_mid", F.monotonically_increasing_id())
+        .withColumn("__nr_part", F.shiftright("__nr_mid", _LOW_BITS))
+        .withColumn("__nr_pos", F.col("__nr_mid").bitwiseAND(F.lit(_LOW_MASK)))
+    )
+
+
 def running_sum(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -70,19 +89,8 @@ def running_sum(
     and the per-partition totals (one row per partition) give the carry-in.
     Also adds ``row_number``.
     """
-    parts = num_partitions or int(
-        df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    )
-    tagged = (
-        df.repartitionByRange(parts, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("__nr_mid", F.monotonically_increasing_id())
-        .withColumn("__nr_part", F.shiftright("__nr_mid", _LOW_BITS))
-        .withColumn("__nr_pos", F.col("__nr_mid").bitwiseAND(F.lit(_LOW_MASK)))
-    )
-    totals = tagged.groupBy("__nr_part").agg(
-        F.count(F.lit(1)).alias("__nr_size"), F.sum(value).alias("__nr_total")
-    )
+    ranged, totals = _ranged(df, order_by, num_partitions, value)
+    tagged = _positions(ranged, order_by)
     before = Window.orderBy("__nr_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         "__nr_part",

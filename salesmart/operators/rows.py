@@ -90,8 +90,11 @@ def assign_batches(df: DataFrame, size: int = 200, name: str = "batch_no") -> Da
     """
     if size < 1:
         raise ValueError("batch size must be at least 1")
-    order = [order_date("order_date").asc_nulls_last(), *sort_keys(df.columns)]
-    numbered = number_rows(df, order, "_rank")
+    # The parsed date is a column of its own, so the sort compares values
+    # instead of parsing the text again on every comparison.
+    keyed = df.withColumn("__order_day", order_date("order_date"))
+    order = [F.col("__order_day").asc_nulls_last(), *sort_keys(df.columns)]
+    numbered = number_rows(keyed, order, "_rank")
     return numbered.select(
         *df.columns,
         (F.floor((F.col("_rank") - 1) / F.lit(size)) + 1).cast("bigint").alias(name),
