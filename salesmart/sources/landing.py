@@ -36,8 +36,14 @@ from salesmart.schema import (
 # fraction and exponent, or NaN / Infinity.
 NUMBER_PATTERN = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\s*$"
 
+# Reading: an unquoted empty field is NULL and a quoted one ("") is empty
+# text.  Spark turns any field equal to ``nullValue`` into NULL, quoted or
+# not, so ``nullValue`` is set to a character no landing file carries and
+# the parser's own NULL for unquoted empty fields is that same character.
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
