@@ -51,11 +51,26 @@ def is_weekend(d: Column | str) -> Column:
     return F.coalesce(F.dayofweek(_col(d)).isin(1, 7), F.lit(False))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, rounded down.
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, zone ignored.
 
-    Works on wall-clock timestamps without zone, so daylight-saving shifts of
-    the session's zone never enter the difference.
+    The wall-clock parts are rebuilt as a UTC instant, so no zone's
+    daylight-saving shift enters (casting to ``timestamp`` would use the
+    session's zone).
     """
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    instant = F.make_timestamp(
+        F.year(ts),
+        F.month(ts),
+        F.dayofmonth(ts),
+        F.hour(ts),
+        F.minute(ts),
+        F.date_part(F.lit("SECOND"), ts),
+        F.lit("UTC"),
+    )
+    return F.unix_micros(instant)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (wall-clock times), rounded down."""
+    micros = wall_clock_micros(end) - wall_clock_micros(start)
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")

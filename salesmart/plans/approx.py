@@ -24,8 +24,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_customers(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct customers per order month, with exact line counts."""
-    d = order_date("order_date")
-    return lines.groupBy(F.year(d).alias("year"), F.month(d).alias("month")).agg(
+    dated = lines.withColumn("_odate", order_date("order_date"))
+    return dated.groupBy(F.year("_odate").alias("year"), F.month("_odate").alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"),
         F.count(_one()).alias("line_count"),
     )

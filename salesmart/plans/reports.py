@@ -34,33 +34,28 @@ def _ratio(num: str, den: str):
 
 
 def with_order_date(lines: DataFrame, name: str = "odate") -> DataFrame:
+    """Add the parsed order date as a column of its own.
+
+    Later expressions read the column, so the text is parsed once per row
+    however many date parts a report takes from it.
+    """
     return lines.withColumn(name, order_date("order_date"))
 
 
 def quarterly_sales_by_region_category(lines: DataFrame) -> DataFrame:
     """Lines and sales per order year, quarter, region and category (the flagship report)."""
-    d = order_date("order_date")
     return (
-        lines.select(
-            F.year(d).alias("year"),
-            F.quarter(d).alias("quarter"),
-            "region",
-            "category",
-            "sales",
-        )
-        .groupBy("year", "quarter", "region", "category")
+        with_order_date(lines)
+        .groupBy(F.year("odate").alias("year"), F.quarter("odate").alias("quarter"), "region", "category")
         .agg(F.count(_one()).alias("line_count"), F.sum("sales").alias("sales_total"))
     )
 
 
 def monthly_sales_by_market(lines: DataFrame) -> DataFrame:
     """Lines, sales and profit per order month and market."""
-    d = order_date("order_date")
     return (
-        lines.select(
-            F.year(d).alias("year"), F.month(d).alias("month"), "market", "sales", "profit"
-        )
-        .groupBy("year", "month", "market")
+        with_order_date(lines)
+        .groupBy(F.year("odate").alias("year"), F.month("odate").alias("month"), "market")
         .agg(
             F.count(_one()).alias("line_count"),
             F.sum("sales").alias("sales_total"),
@@ -149,9 +144,9 @@ def customer_rfm(lines: DataFrame, as_of: dt.date | str = "2015-01-01") -> DataF
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """Customers per first-order month, and how many of them buy in each later month."""
-    d = order_date("order_date")
     months = (
-        lines.select("customer_id", (F.year(d) * 12 + F.month(d) - 1).alias("m"))
+        with_order_date(lines)
+        .select("customer_id", (F.year("odate") * 12 + F.month("odate") - 1).alias("m"))
         .where(F.col("customer_id").isNotNull() & F.col("m").isNotNull())
         .distinct()
     )
@@ -400,34 +395,35 @@ def pareto_products(lines: DataFrame, share: float = 0.8) -> DataFrame:
     """The best-selling products that together reach ``share`` of all sales.
 
     Products are ranked and summed cumulatively with range partitions (see
-    :func:`running_sum`), never in a single task.
+    :func:`running_sum`), never in a single task.  The grand total and the
+    cut-off rank are single numbers, fetched as such; the product table is
+    cached while they are computed.
     """
     per = (
         lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(_sum0("sales", "sales_total"))
+        .cache()
     )
-    total = per.agg(F.sum("sales_total").alias("_total"))
+    total = per.agg(F.sum("sales_total")).first()[0] or 0.0
     ranked = running_sum(
         per,
         [F.col("sales_total").desc(), F.col("product_id").asc()],
         "sales_total",
         "_cum",
-    ).crossJoin(F.broadcast(total))
-    ranked = ranked.withColumn("cumulative_share", F.col("_cum") / F.col("_total"))
-    # The cut is the first rank whose cumulative share reaches ``share``.
-    cut = ranked.where(F.col("cumulative_share") >= share).agg(
-        F.min("row_number").alias("_cut")
+    ).withColumn(
+        "cumulative_share",
+        F.when(F.lit(total) != 0, F.col("_cum") / F.lit(total)),
     )
-    return (
-        ranked.crossJoin(F.broadcast(cut))
-        .where(F.col("_cut").isNull() | (F.col("row_number") <= F.col("_cut")))
-        .select(
-            F.col("row_number").cast("int").alias("rank"),
-            "product_id",
-            "sales_total",
-            "cumulative_share",
-        )
+    # The cut is the first rank whose cumulative share reaches ``share``.
+    cut = ranked.where(F.col("cumulative_share") >= share).agg(F.min("row_number")).first()[0]
+    if cut is not None:
+        ranked = ranked.where(F.col("row_number") <= cut)
+    return ranked.select(
+        F.col("row_number").cast("int").alias("rank"),
+        "product_id",
+        "sales_total",
+        "cumulative_share",
     )
 
 
