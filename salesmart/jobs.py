@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import rows as row_ops
-from salesmart.plans import approx, arrivals, bronze, identity, pipeline, publish, quality, reports, star
+from salesmart.plans import approx, arrivals, bronze, identity, pipeline, publish, quality, reports, star, star_queries
 from salesmart.session import new_work_dir
 from salesmart.sources import landing
 from salesmart.sources.tables import TABLE_NAMES, read_table
@@ -449,3 +449,37 @@ def csv_batch_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{new_work_dir(spark, 'export')}/landing"
     landing.export_landing_csv(row_ops.assign_batches(_lines(spark, tables_dir), 200), folder, 200)
     return landing.read_landing_csv(spark, folder, ORDER_LINE_COLUMNS)
+
+
+# -- queries over the star ---------------------------------------------------------------
+
+
+def _merged_star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The star as a build over these tables makes it, as lazy DataFrames."""
+    lines = _lines(spark, tables_dir)
+    stored = _stored_dimensions(spark, tables_dir)
+    tables = {
+        name: star.merge_dimension(stored[name], lines, dim, AS_OF)
+        for name, dim in star.DIMENSIONS.items()
+    }
+    tables["fact_sales"] = star.fact_sales(lines)
+    return tables
+
+
+def star_sales_by_region_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and sales per year, quarter, region and category through the star join:
+    region and category as the merged location and product dimensions give them."""
+    tables = _merged_star(spark, tables_dir)
+    return star_queries.star_sales_by_region_category(
+        tables["fact_sales"],
+        star.dim_date_covering(_lines(spark, tables_dir)),
+        tables["dim_product"],
+        tables["dim_location"],
+    )
+
+
+def star_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dimension of the built star: unresolved fact rows and repeated keys."""
+    tables = _merged_star(spark, tables_dir)
+    tables["dim_date"] = star.dim_date(spark)
+    return star_queries.star_integrity(tables.pop("fact_sales"), tables)
