@@ -88,3 +88,38 @@ def test_identity_ignores_case_and_outer_spaces(spark):
     )
     got = {r.customer_id: (r.group_id, r.group_size) for r in customer_identity_groups(df).collect()}
     assert got == {"A-1": ("A-1", 3), "A-2": ("A-1", 3), "A-3": ("A-1", 3)}
+
+
+def _brute_pairs(baskets, m):
+    orders = {}
+    for o, p in baskets:
+        if o is not None and p is not None:
+            orders.setdefault(o, set()).add(p)
+    counts = {}
+    for items in orders.values():
+        items = sorted(items)
+        for i, a in enumerate(items):
+            for b in items[i + 1:]:
+                counts[(a, b)] = counts.get((a, b), 0) + 1
+    return {k: v for k, v in counts.items() if v >= m}
+
+
+def test_product_pairs_exact_with_heavy_orders(spark):
+    from salesmart.plans.reports import product_pair_counts
+
+    rnd = random.Random(5)
+    baskets = [(f"o{rnd.randint(0, 60)}", f"p{rnd.randint(0, 12)}") for _ in range(400)]
+    # Two very large orders holding every product, and repeated lines.
+    baskets += [("big1", f"p{i}") for i in range(13)] + [("big2", f"p{i}") for i in range(13)]
+    baskets += [(None, "p1"), ("o1", None)] + baskets[:20]
+    df = lines(spark, *[line(order_id=o, product_id=p) for o, p in baskets])
+    want = _brute_pairs(baskets, 3)
+    for threshold in (64, 8, 3):
+        got = {(r.product_a, r.product_b): r.order_count
+               for r in product_pair_counts(df, 3, heavy_threshold=threshold).collect()}
+        assert got == want, threshold
+    many = baskets + [(f"big{i}", f"p{j}") for i in range(3, 6) for j in range(13)]
+    df2 = lines(spark, *[line(order_id=o, product_id=p) for o, p in many])
+    got = {(r.product_a, r.product_b): r.order_count
+           for r in product_pair_counts(df2, 3, heavy_threshold=8).collect()}
+    assert got == _brute_pairs(many, 3)
