@@ -4,9 +4,11 @@ from salesmart.operators.numbering import number_rows, running_sum
 from salesmart.operators.rows import (
     assign_batches,
     coerce_numeric,
+    dedupe_by_key,
     distinct_rows,
     null_safe_anti_join,
     preview,
+    require_columns,
     row_counts,
     sample_rows,
     stamp_load_time,
@@ -15,10 +17,12 @@ from salesmart.operators.rows import (
 __all__ = [
     "assign_batches",
     "coerce_numeric",
+    "dedupe_by_key",
     "distinct_rows",
     "null_safe_anti_join",
     "number_rows",
     "preview",
+    "require_columns",
     "row_counts",
     "running_sum",
     "sample_rows",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from salesmart.functions import order_date
-from salesmart.functions.ordering import sort_keys
+from salesmart.functions.ordering import min_tuple, sort_keys, unpack
 from salesmart.operators.numbering import number_rows
 
 
@@ -113,3 +113,35 @@ def stamp_load_time(df: DataFrame, at: dt.datetime | str | None = None) -> DataF
     """Add ``load_time``: ``at`` (default: the query's start) truncated to the second."""
     moment = F.current_timestamp() if at is None else F.lit(str(at)).cast("timestamp")
     return df.withColumn("load_time", F.date_trunc("second", moment))
+
+
+class MissingColumns(ValueError):
+    """Required columns are absent from an input."""
+
+
+def require_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Return ``df`` unchanged if it has every required column; otherwise raise,
+    naming all missing ones, before anything is computed or written.
+    Extra columns are allowed."""
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise MissingColumns(f"missing required columns: {', '.join(missing)}")
+    return df
+
+
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One whole row per key: the lowest by ``order_by`` (NULL last), then by
+    the remaining columns, so the pick never depends on partitioning.
+
+    NULL keys form one group.  A ``min`` over a struct is reduced partially
+    before the shuffle, so a key with a third of all rows is settled on the
+    map side rather than in one task.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    ranked = list(order_by) + rest
+    return (
+        df.groupBy(*keys)
+        .agg(min_tuple(ranked, "_pick"))
+        .select(*keys, *unpack("_pick", ranked))
+        .select(*df.columns)
+    )

@@ -123,3 +123,25 @@ def test_product_pairs_exact_with_heavy_orders(spark):
     got = {(r.product_a, r.product_b): r.order_count
            for r in product_pair_counts(df2, 3, heavy_threshold=8).collect()}
     assert got == _brute_pairs(many, 3)
+
+
+def test_require_columns_names_every_missing_one(spark):
+    import pytest
+    from salesmart.operators import require_columns
+    from salesmart.operators.rows import MissingColumns
+
+    df = spark.createDataFrame([(1, 2, 3)], "sales int, extra int, quantity int")
+    assert require_columns(df, ["sales", "quantity"]) is df
+    with pytest.raises(MissingColumns, match="profit, market"):
+        require_columns(df, ["sales", "profit", "market"])
+
+
+def test_dedupe_by_key_picks_lowest_with_nulls_last(spark):
+    from salesmart.operators import dedupe_by_key
+
+    df = spark.createDataFrame(
+        [("k", None, 1), ("k", "b", 2), ("k", "a", 3), (None, "z", 4), (None, "y", 5)],
+        "key string, name string, n int",
+    )
+    got = {tuple(r) for r in dedupe_by_key(df, ["key"], ["name"]).collect()}
+    assert got == {("k", "a", 3), (None, "y", 5)}
