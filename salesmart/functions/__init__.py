@@ -4,6 +4,7 @@ from salesmart.functions.dates import (
     DATE_TEXT_PATTERN,
     date_key,
     is_weekend,
+    landed_at,
     order_date,
     parse_timestamp,
     parse_timestamp_ntz,
@@ -19,6 +20,7 @@ __all__ = [
     "content_hash",
     "date_key",
     "is_weekend",
+    "landed_at",
     "min_tuple",
     "normalize_name",
     "normalize_name_col",

@@ -35,6 +35,14 @@ def parse_timestamp_ntz(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def landed_at(arrival: str = "arrival_time", event: str = "event_time") -> Column:
+    """The arrival-time text read as a timestamp; the send time where the
+    arrival text is NULL (an unreadable arrival text stays NULL)."""
+    return F.when(F.col(arrival).isNull(), parse_timestamp(event)).otherwise(
+        parse_timestamp(arrival)
+    )
+
+
 def order_date(c: Column | str = "order_date") -> Column:
     """The day named by an order-date text, or NULL when it names no real day."""
     return parse_timestamp(c).cast("date")

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from salesmart.functions import (
     category_code,
     date_key,
+    landed_at,
     order_date,
-    parse_timestamp,
     surrogate_key,
 )
 from salesmart.functions.ordering import min_tuple, unpack
@@ -253,12 +253,11 @@ def merge_locations(stored, lines) -> DataFrame:
 
 
 def arrival_time(lines: DataFrame) -> Column:
-    """When a line landed: its arrival time, or the feed's send time where that is NULL."""
+    """When a line landed: its arrival time, or the feed's send time where the
+    line carries no arrival time at all."""
     if dict(lines.dtypes).get("arrival_time") == "string":
-        arrival = parse_timestamp("arrival_time")
-    else:
-        arrival = F.col("arrival_time").cast("timestamp")
-    return F.coalesce(arrival, parse_timestamp("event_time"))
+        return landed_at("arrival_time", "event_time")
+    return F.col("arrival_time").cast("timestamp")
 
 
 def fact_sales(lines: DataFrame) -> DataFrame:

@@ -56,3 +56,15 @@ def test_default_calendar(spark):
         for r in cal.where(F.col("date_key").isin(list(want))).collect()
     }
     assert got == want
+
+
+def test_send_time_fills_only_missing_arrival(spark):
+    from salesmart.functions import landed_at
+
+    df = spark.createDataFrame(
+        [("2025-09-01 10:00:00", "2025-09-01 09:00:00"), (None, "2025-09-01 09:00:00"),
+         ("junk", "2025-09-01 09:00:00"), ("2025-09-02", None)],
+        "arrival_time string, event_time string",
+    )
+    got = [str(r[0]) for r in df.select(landed_at()).collect()]
+    assert got == ["2025-09-01 10:00:00", "2025-09-01 09:00:00", "None", "2025-09-02 00:00:00"]
