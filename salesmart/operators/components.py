@@ -36,30 +36,34 @@ def connected_components(
     """
     spark = membership.sparkSession
     work_root(spark)  # makes sure a checkpoint folder is set
-    edges = membership.select(F.col(item).alias("i"), F.col(group).alias("g")).distinct()
-    edges = edges.checkpoint()
+    edges = (
+        membership.select(F.col(item).alias("i"), F.col(group).alias("g")).distinct().cache()
+    )
     labels = edges.select("i").distinct().withColumn("label", F.col("i"))
-    for n in range(1, max_rounds + 1):
-        group_min = edges.join(labels, "i").groupBy("g").agg(F.min("label").alias("gl"))
-        new_labels = (
-            edges.join(group_min, "g")
-            .groupBy("i")
-            .agg(F.min("gl").alias("label"))
-        )
-        # Cached rounds are recomputed from lineage if an executor is lost;
-        # the reliable checkpoint keeps that lineage short.
-        if n % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.cache()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "i")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels.select(F.col("i").alias(item), F.col("label").alias("component"))
+    kept: list[DataFrame] = [edges]
+    try:
+        for n in range(1, max_rounds + 1):
+            group_min = edges.join(labels, "i").groupBy("g").agg(F.min("label").alias("gl"))
+            new_labels = (
+                edges.join(group_min, "g").groupBy("i").agg(F.min("gl").alias("label")).cache()
+            )
+            # Cached rounds are recomputed from lineage if an executor is
+            # lost; every few rounds a reliable checkpoint (of the cached
+            # data, so nothing is computed twice) keeps that lineage short.
+            if n % checkpoint_every == 0:
+                new_labels = new_labels.checkpoint()
+            kept.append(new_labels)
+            changed = (
+                new_labels.alias("n")
+                .join(labels.alias("o"), "i")
+                .where(F.col("n.label") != F.col("o.label"))
+                .limit(1)
+                .count()
+            )
+            labels = new_labels
+            if changed == 0:
+                return labels.select(F.col("i").alias(item), F.col("label").alias("component"))
+    finally:
+        for df in kept[1:-1]:
+            df.unpersist()
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

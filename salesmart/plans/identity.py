@@ -37,7 +37,16 @@ def customer_identity_groups(lines: DataFrame) -> DataFrame:
         .select(F.col("customer_id").alias("item"), place.alias("group"))
         .distinct()
     )
-    components = connected_components(membership)
+    # Only a node with two or more ids links anything; ids in no such node
+    # are alone in their group and never reported, so they stay out of the
+    # propagation.
+    shared = (
+        membership.groupBy("group")
+        .agg(F.count(F.lit(1)).alias("_ids"))
+        .where(F.col("_ids") >= 2)
+        .select("group")
+    )
+    components = connected_components(membership.join(shared, "group", "left_semi"))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         components.join(sizes.where(F.col("group_size") >= 2), "component")

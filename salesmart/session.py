@@ -46,3 +46,33 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """Return a new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings the jobs are designed for at scale.  All are runtime SQL
+# settings: adaptive execution re-plans from measured shuffle sizes,
+# coalesces small partitions, splits skewed join partitions and broadcasts a
+# join side only after measuring it.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def configure_for_scale(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Apply :data:`SCALE_CONF`, leaving settings the session already has.
+
+    With ``input_bytes`` (the size of the largest input), shuffle partitions
+    are set so that each holds about 256 MB before adaptive coalescing; the
+    global numbering in :mod:`salesmart.operators.numbering` uses that many
+    range partitions.
+    """
+    explicit = dict(spark.sparkContext.getConf().getAll())
+    for key, value in SCALE_CONF.items():
+        if key not in explicit:
+            spark.conf.set(key, value)
+    if input_bytes:
+        parts = max(int(input_bytes // (256 << 20)) + 1, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
