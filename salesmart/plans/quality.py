@@ -32,11 +32,24 @@ DIMENSION_ATTRIBUTES = {
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Rows that occur more than once, identical in every column, with their count.
 
-    One grouped count over all columns (NULL equal to NULL); copies are
-    counted partially on each side of the shuffle.
+    Grouping whole rows would shuffle the full table, although most rows
+    occur once.  First a 96-bit hash of each row (a 64-bit and a 32-bit
+    hash) is counted, which shuffles twelve bytes per row; rows whose hash
+    occurs more than once are the only candidates.  They are then grouped
+    by every column (NULL equal to NULL), so a hash collision can add a
+    candidate but never a wrong result.
     """
+    cols = lines.columns
+    hashed = lines.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.hash(*cols))
+    repeated = (
+        hashed.groupBy("_h1", "_h2")
+        .agg(F.count(_one()).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_h1", "_h2")
+    )
     return (
-        lines.groupBy(*lines.columns)
+        hashed.join(repeated, ["_h1", "_h2"], "left_semi")
+        .groupBy(*cols)
         .agg(F.count(_one()).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
