@@ -104,3 +104,34 @@ def test_empty_input_writes_nothing(spark, scratch):
     assert bronze.ingest(lines(spark, line()).limit(0), path) is None
     from salesmart.sources.lake import read_lake_table
     assert read_lake_table(spark, path).count() == 1
+
+
+def test_triage_loses_no_row(spark, scratch):
+    from salesmart.sources.lake import read_lake_table
+
+    listing = spark.createDataFrame(
+        [("feed00/batch_1.csv", ",".join(DECLARED_HEADER)), ("bad.csv", "Order.ID,Sales")],
+        "file_name string, header string",
+    )
+    df = lines(
+        spark,
+        line(),
+        line(),
+        line(order_id=None),
+        line(order_date="2012-02-30"),
+        line(sales=None),
+        line(file_name="bad.csv"),
+        line(file_name="unlisted.csv"),
+    )
+    result = bronze.triage(df, listing, f"{scratch}/bronze", f"{scratch}/quarantine")
+    counts = {(r.file_name, r.reason): r.row_count for r in result.counts.collect()}
+    assert counts == {
+        ("feed00/batch_1.csv", "ok"): 2,
+        ("feed00/batch_1.csv", "null_order_id"): 1,
+        ("feed00/batch_1.csv", "bad_order_date"): 1,
+        ("feed00/batch_1.csv", "null_measure"): 1,
+        ("bad.csv", "rejected_file"): 1,
+        ("unlisted.csv", "ok"): 1,
+    }
+    assert read_lake_table(spark, f"{scratch}/bronze").count() == 3
+    assert bronze.quarantined(spark, f"{scratch}/quarantine").count() == 4
