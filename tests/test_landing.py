@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart.operators import assign_batches
 from salesmart.plans import bronze

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from salesmart.schema import ORDER_LINE_COLUMNS
 from salesmart.sources.landing import WRITE_OPTIONS
