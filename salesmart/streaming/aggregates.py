@@ -6,7 +6,7 @@
   the report rolls them up, so a file that lands days late still counts in
   its sending hour and a distinct-file count stays exact.
 - Event-time windows use a one-hour watermark: rows later than that are
-  dropped, and a window is emitted once the watermark passes its end.
+  dropped; open windows are kept up to date as rows arrive.
 """
 
 from __future__ import annotations
@@ -133,9 +133,11 @@ def event_time_window_counts(
 ) -> DataFrame:
     """Rows per event-time window; rows later than the watermark are dropped.
 
-    Windows are appended once final (the watermark has passed their end),
-    so the state holds only the windows still open.  Returns every window
-    emitted so far.
+    The aggregation runs in update mode: each trigger stores the windows it
+    changed, with their running counts, and the state forgets windows the
+    watermark has passed, so a row arriving more than ``watermark`` behind
+    the latest event time is dropped.  Returns every window counted so far,
+    including windows still open.
     """
     stream = (
         landing_stream(spark, landing_path)
@@ -151,5 +153,15 @@ def event_time_window_counts(
         )
     )
     table = EpochTable(output_path)
-    run_available(stream, checkpoint, table.write, output_mode="append")
-    return table.read(spark, WINDOW_SCHEMA)
+    run_available(stream, checkpoint, table.write, output_mode="update")
+    return window_counts_result(spark, output_path)
+
+
+def window_counts_result(spark: SparkSession, output_path: str) -> DataFrame:
+    """The latest count of every window: counts only grow, so the largest."""
+    return (
+        EpochTable(output_path)
+        .read(spark, WINDOW_SCHEMA)
+        .groupBy("window_start", "window_end")
+        .agg(F.max("row_count").alias("row_count"))
+    )

@@ -69,3 +69,16 @@ def test_upsert_fixes_new_customers_by_first_file(spark, scratch):
     got = {r.customer_id: r for r in merge.streaming_customer_upsert(spark, landing, listing, stored, cp, out).collect()}
     assert got["S-1"].customer_name == "Stored"
     assert (got["N-1"].customer_name, got["N-1"].created_date) == ("Bob", dt.date(2025, 9, 1))
+
+
+def test_window_counts_drop_rows_behind_the_watermark(spark, scratch):
+    landing, cp, out = f"{scratch}/landing", f"{scratch}/cp", f"{scratch}/out"
+    _land(lines(spark, line(event_time="2025-09-01 10:01:00"), line(event_time="2025-09-01 10:05:00")), landing)
+    aggregates.event_time_window_counts(spark, landing, cp, out)
+    _land(lines(spark, line(event_time="2025-09-01 13:00:00")), landing)
+    aggregates.event_time_window_counts(spark, landing, cp, out)
+    # Made-up late file: three hours behind the latest event time.
+    _land(lines(spark, line(event_time="2025-09-01 10:02:00"), line(event_time="2025-09-01 12:30:00")), landing)
+    got = aggregates.event_time_window_counts(spark, landing, cp, out)
+    rows = {str(r.window_start): r.row_count for r in got.collect()}
+    assert rows == {"2025-09-01 10:00:00": 2, "2025-09-01 13:00:00": 1, "2025-09-01 12:30:00": 1}
