@@ -62,8 +62,11 @@ def connected_components(
             )
             labels = new_labels
             if changed == 0:
-                return labels.select(F.col("i").alias(item), F.col("label").alias("component"))
+                # A reliable copy of the (cached) result outlives the caches.
+                return labels.checkpoint().select(
+                    F.col("i").alias(item), F.col("label").alias("component")
+                )
     finally:
-        for df in kept[1:-1]:
+        for df in kept:
             df.unpersist()
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

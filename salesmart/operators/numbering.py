@@ -82,20 +82,24 @@ def running_sum(
     value: str,
     name: str,
     num_partitions: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``name``, the sum of ``value`` over all rows up to and including this one.
 
     Same layout as :func:`number_rows`: each range partition sums its own rows,
     and the per-partition totals (one row per partition) give the carry-in.
-    Also adds ``row_number``.
+    Also adds ``row_number``, and with ``total`` the sum over the whole table,
+    taken from the same per-partition totals.
     """
     ranged, totals = _ranged(df, order_by, num_partitions, value)
     tagged = _positions(ranged, order_by)
     before = Window.orderBy("__nr_part").rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("__nr_total").over(Window.partitionBy()).alias(total)] if total else []
     carry = totals.select(
         "__nr_part",
         F.coalesce(F.sum("__nr_size").over(before), F.lit(0)).alias("__nr_offset"),
         F.coalesce(F.sum("__nr_total").over(before), F.lit(0)).alias("__nr_carry"),
+        *extra,
     )
     within = Window.partitionBy("__nr_part").orderBy("__nr_pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -395,35 +395,31 @@ def pareto_products(lines: DataFrame, share: float = 0.8) -> DataFrame:
     """The best-selling products that together reach ``share`` of all sales.
 
     Products are ranked and summed cumulatively with range partitions (see
-    :func:`running_sum`), never in a single task.  The grand total and the
-    cut-off rank are single numbers, fetched as such; the product table is
-    cached while they are computed.
+    :func:`running_sum`), never in a single task; the grand total comes from
+    the same per-partition totals.  A product is kept while the share before
+    it is still below ``share``, which keeps exactly the ranks up to the
+    first one that reaches it: products come in falling order of sales, so
+    once reached the cumulative share stays at or above ``share`` (for
+    ``share`` up to 1).
     """
     per = (
         lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(_sum0("sales", "sales_total"))
-        .cache()
     )
-    total = per.agg(F.sum("sales_total")).first()[0] or 0.0
     ranked = running_sum(
         per,
         [F.col("sales_total").desc(), F.col("product_id").asc()],
         "sales_total",
         "_cum",
-    ).withColumn(
-        "cumulative_share",
-        F.when(F.lit(total) != 0, F.col("_cum") / F.lit(total)),
-    )
-    # The cut is the first rank whose cumulative share reaches ``share``.
-    cut = ranked.where(F.col("cumulative_share") >= share).agg(F.min("row_number")).first()[0]
-    if cut is not None:
-        ranked = ranked.where(F.col("row_number") <= cut)
-    return ranked.select(
+        total="_total",
+    )
+    before = (F.col("_cum") - F.col("sales_total")) / F.col("_total")
+    return ranked.where((F.col("_total") == 0) | (before < share)).select(
         F.col("row_number").cast("int").alias("rank"),
         "product_id",
         "sales_total",
-        "cumulative_share",
+        F.when(F.col("_total") != 0, F.col("_cum") / F.col("_total")).alias("cumulative_share"),
     )
 
 
