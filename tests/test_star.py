@@ -88,12 +88,13 @@ def test_failed_write_leaves_old_version(spark, scratch):
     assert read_lake_table(spark, path).count() == 3
 
 
-def test_fact_partitioned_by_month_prunes(spark, scratch):
+def test_fact_partitioned_by_month_prunes(spark, scratch, capsys):
     df = lines(spark, line(), line(order_date="2013-05-01"), line(order_date="junk"))
     gold = publish.build_star(df, f"{scratch}/gold", as_of="2025-01-01", partition_fact_by_month=True)
     fact = gold.table(spark, "fact_sales")
     assert fact.count() == 3
     may = fact.where("order_month = 201305")
     assert may.count() == 1
-    files = may.inputFiles()
-    assert files and all("order_month=201305" in f for f in files)
+    may.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(order_month" in plan and "= 201305)" in plan
