@@ -97,10 +97,12 @@ def _typed(c, target) -> F.Column:
     return c.try_cast(target.simpleString())
 
 
-def bind_by_name(raw: DataFrame, file_column: str | None = "file_name") -> DataFrame:
+def bind_by_name(raw: DataFrame, file_column: str | None = "file_name", root: str | None = None) -> DataFrame:
     """Project text columns named by a header onto the order-line columns.
 
-    Columns the header lacks are NULL; unknown columns are dropped.
+    Columns the header lacks are NULL; unknown columns are dropped.  When
+    the header has no file-name column, the file each row came from fills
+    it (relative to ``root`` when given).
     """
     names = normalized_names(raw.columns)
     renamed = raw.toDF(*names)
@@ -109,7 +111,8 @@ def bind_by_name(raw: DataFrame, file_column: str | None = "file_name") -> DataF
         if field.name in names:
             out.append(_typed(F.col(field.name), field.dataType).alias(field.name))
         elif field.name == "file_name" and file_column:
-            out.append(F.col("_metadata.file_path").alias("file_name"))
+            path = F.col("_metadata.file_path")
+            out.append((_relative_to(root, path) if root else path).alias("file_name"))
         else:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
     return renamed.select(*out)
@@ -120,6 +123,7 @@ def read_landing_csv(
     paths: str | list[str],
     header: str | list[str] | None = None,
     multi_line: bool = True,
+    root: str | None = None,
 ) -> DataFrame:
     """Read landing files that share one header layout, bound by name.
 
@@ -140,7 +144,7 @@ def read_landing_csv(
         .schema(schema)
         .csv(paths)
     )
-    return bind_by_name(raw)
+    return bind_by_name(raw, root=root)
 
 
 def read_landing_folder(
@@ -159,7 +163,7 @@ def read_landing_folder(
         files = listing.where(F.col("header") == header).select("file_name")
         paths = [f"{root.rstrip('/')}/{r['file_name']}" for r in files.collect()]
         if paths:
-            parts.append(read_landing_csv(spark, paths, header, multi_line))
+            parts.append(read_landing_csv(spark, paths, header, multi_line, root=root))
     if not parts:
         return spark.createDataFrame([], ORDER_LINE_SCHEMA)
     out = parts[0]
@@ -207,3 +211,33 @@ def read_inferred_export(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     return raw.toDF(*[normalize_name(c) for c in raw.columns])
+
+
+def _relative_to(root: str, path: F.Column) -> F.Column:
+    """The part of a file URI below ``root`` (which may carry a scheme or not)."""
+    tail = root.rstrip("/").split("://", 1)[-1]
+    if tail.startswith("file:"):
+        tail = tail[len("file:"):]
+    start = F.locate(tail + "/", path) + F.lit(len(tail) + 1)
+    return F.when(F.locate(tail + "/", path) > 0, F.substring(path, start, F.lit(1 << 30)))
+
+
+def landing_listing(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """List a landing folder with Spark: file (relative to ``root``), when it
+    was written, and its header line.
+
+    Each file is read whole as one text value and only its first line is
+    kept; landing files are small (a few hundred rows), so this costs one
+    pass over the folder, spread over the executors like any other read.
+    Spark skips names starting with '_' or '.' (unfinished writes).
+    """
+    files = (
+        spark.read.option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
+    )
+    return files.select(
+        _relative_to(root, F.col("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "").alias("header"),
+    )

@@ -134,3 +134,23 @@ def test_triage_loses_no_row(spark, scratch):
     }
     assert read_lake_table(spark, f"{scratch}/bronze").count() == 3
     assert bronze.quarantined(spark, f"{scratch}/quarantine").count() == 4
+
+
+def test_folder_listing_and_ingest(spark, scratch):
+    from salesmart.sources.landing import landing_listing
+    from salesmart.sources.lake import read_lake_table
+
+    root = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(root, "feed01"))
+    good = ",".join(DECLARED_HEADER)
+    with open(os.path.join(root, "feed01", "a.csv"), "w") as fh:
+        fh.write(good + "\n" + ",".join(["O-1", "2012-02-29"] + ["x"] * 4 + ["1", "2", "3", "0", "1"] + ["y"] * 9 + ["2012", "EMEA", "7", "", "G", "2025-09-01 10:00:00"]) + "\n")
+    with open(os.path.join(root, "feed01", "b.csv"), "w") as fh:
+        fh.write("Order.ID,Sales\r\nO-2,5\r\n")
+    listed = {r.file_name: r.header for r in landing_listing(spark, root).collect()}
+    assert listed == {"feed01/a.csv": good, "feed01/b.csv": "Order.ID,Sales"}
+    got = bronze.ingest_landing_folder(spark, root, os.path.join(scratch, "bronze")).collect()
+    assert [(r.order_id, r.file_name, r.batch_id, str(r.arrival_time)) for r in got] == [
+        ("O-1", "feed01/a.csv", 7, "2025-09-01 10:00:00")
+    ]
+    assert read_lake_table(spark, os.path.join(scratch, "bronze")).count() == 1
