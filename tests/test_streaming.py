@@ -24,6 +24,7 @@ def test_incremental_ingest_adds_each_file_once(spark, scratch):
     assert third.count() == 0
     total = ingest.incremental_bronze(spark, bronze)
     assert total.count() == 3
+    assert sorted(r.file_name for r in ingest.committed_files(spark, bronze).collect()) == ["f1.csv", "f2.csv"]
     assert dict(total.dtypes)["order_date"] == "date"
 
 
