@@ -483,3 +483,15 @@ def star_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = _merged_star(spark, tables_dir)
     tables["dim_date"] = star.dim_date(spark)
     return star_queries.star_integrity(tables.pop("fact_sales"), tables)
+
+
+def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing rows kept out of bronze, each with the first reason that applies."""
+    work = new_work_dir(spark, "triage")
+    result = bronze.triage(
+        _lines(spark, tables_dir),
+        read_table(spark, tables_dir, "landing_files"),
+        f"{work}/bronze",
+        f"{work}/quarantine",
+    )
+    return bronze.quarantined(spark, result.quarantine_path)
