@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import order_date
+from salesmart.functions.keys import row_hashes
 from salesmart.operators.rows import null_safe_anti_join
 from salesmart.plans.star import DEFAULT_CALENDAR
 
@@ -40,7 +41,8 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     candidate but never a wrong result.
     """
     cols = lines.columns
-    hashed = lines.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.hash(*cols))
+    h1, h2 = row_hashes(*cols)
+    hashed = lines.withColumn("_h1", h1).withColumn("_h2", h2)
     repeated = (
         hashed.groupBy("_h1", "_h2")
         .agg(F.count(_one()).alias("_n"))
@@ -199,16 +201,13 @@ def redelivered_files(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
 
     Each file's content is fingerprinted by its number of distinct rows and
     two order-independent sums of 64-bit and 32-bit row hashes (a set
-    hash), so files are matched by a grouped aggregate instead of by
-    comparing every pair of files.  Copies of one file then share a
+    hash, NULL positions included), so files are matched by a grouped
+    aggregate instead of by comparing every pair of files.  Copies of one file then share a
     fingerprint, and the earliest by (written_at, file_name) is the original.
     """
     content = content_columns(lines)
-    rows = lines.select(
-        "file_name",
-        F.xxhash64(*content).alias("_h1"),
-        F.hash(*content).alias("_h2"),
-    ).distinct()
+    h1, h2 = row_hashes(*content)
+    rows = lines.select("file_name", h1.alias("_h1"), h2.alias("_h2")).distinct()
     fingerprints = rows.groupBy("file_name").agg(
         F.count(_one()).alias("_distinct"),
         F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),

@@ -98,3 +98,21 @@ def test_fact_partitioned_by_month_prunes(spark, scratch, capsys):
     may.explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(order_month" in plan and "= 201305)" in plan
+
+
+def test_redelivery_tells_null_positions_apart(spark):
+    from salesmart.plans import quality
+
+    listing = spark.createDataFrame(
+        [("a.csv", dt.datetime(2025, 9, 1)), ("b.csv", dt.datetime(2025, 9, 2)), ("c.csv", dt.datetime(2025, 9, 3))],
+        "file_name string, written_at timestamp_ntz",
+    )
+    df = lines(
+        spark,
+        line(file_name="a.csv", customer_name="a", segment=None),
+        line(file_name="b.csv", customer_name=None, segment="a"),
+        line(file_name="c.csv", customer_name="a", segment=None, arrival_time="2025-09-03 00:00:00"),
+        line(file_name="c.csv", customer_name="a", segment=None),
+    )
+    got = [(r.file_name, r.original_file, r.row_count) for r in quality.redelivered_files(df, listing).collect()]
+    assert got == [("c.csv", "a.csv", 2)]
