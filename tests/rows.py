@@ -1,4 +1,7 @@
-"""Small order-line tables built inside tests."""
+"""Small order-line tables built inside tests.
+
+All names, ids and values here are made up for the tests.
+"""
 
 from salesmart.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
 
