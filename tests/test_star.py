@@ -116,3 +116,16 @@ def test_redelivery_tells_null_positions_apart(spark):
     )
     got = [(r.file_name, r.original_file, r.row_count) for r in quality.redelivered_files(df, listing).collect()]
     assert got == [("c.csv", "a.csv", 2)]
+
+
+def test_calendar_grows_to_cover_the_data(spark, scratch):
+    df = lines(spark, line(order_date="2009-06-01"), line(order_date="2012-02-29"))
+    fixed = publish.build_star(df, f"{scratch}/fixed", as_of="2025-01-01")
+    assert {r.table_name: r.row_count for r in fixed.counts.collect()}["dim_date"] == 1826
+    grown = publish.build_star(df, f"{scratch}/grown", as_of="2025-01-01", grow_calendar=True)
+    cal = grown.table(spark, "dim_date")
+    # 2009 and 2010 added to the default 2011-2015.
+    assert cal.count() == 1826 + 365 + 365
+    assert cal.where("date_key = 20090601").count() == 1
+    again = publish.build_star(df, f"{scratch}/grown", as_of="2025-01-01", grow_calendar=True)
+    assert again.table(spark, "dim_date").count() == cal.count()
