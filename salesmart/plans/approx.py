@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import order_date
 
+
 def _one():
     return F.lit(1)
 
+
 # HyperLogLog++ relative standard deviation: 1%, so a 5% error is five
 # standard deviations away.  Small groups are counted exactly by the
 # sketch's sparse mode.

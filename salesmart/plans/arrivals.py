@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import parse_timestamp_ntz, seconds_between
 
+
 def _one():
     return F.lit(1)
 

@@ -18,9 +18,11 @@ from salesmart.functions.keys import row_hashes
 from salesmart.operators.rows import null_safe_anti_join
 from salesmart.plans.star import DEFAULT_CALENDAR
 
+
 def _one():
     return F.lit(1)
 
+
 # Key and attribute columns of each dimension, as the order lines carry them.
 DIMENSION_ATTRIBUTES = {
     "customer": (["customer_id"], ["customer_name", "segment"]),

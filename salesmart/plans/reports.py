@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import is_weekend, order_date
 from salesmart.operators.numbering import number_rows, running_sum
 
+
 def _one():
     return F.lit(1)
 

@@ -27,6 +27,7 @@ from salesmart.functions import order_date, parse_timestamp
 from salesmart.sources.lake import read_if_exists, write_lake_table
 from salesmart.streaming.source import EpochTable, landing_stream, run_available
 
+
 def _one():
     return F.lit(1)
 
