@@ -415,7 +415,7 @@ def pareto_products(lines: DataFrame, share: float = 0.8) -> DataFrame:
         "_cum",
         total="_total",
     )
-    before = (F.col("_cum") - F.col("sales_total")) / F.col("_total")
+    before = F.try_divide(F.col("_cum") - F.col("sales_total"), F.col("_total"))
     return ranked.where((F.col("_total") == 0) | (before < share)).select(
         F.col("row_number").cast("int").alias("rank"),
         "product_id",
