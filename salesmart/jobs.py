@@ -495,3 +495,10 @@ def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{work}/quarantine",
     )
     return bronze.quarantined(spark, result.quarantine_path)
+
+
+def stored_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose stored dimension row disagrees with the attributes the lines give."""
+    return star_queries.stored_attribute_drift(
+        _lines(spark, tables_dir), _stored_dimensions(spark, tables_dir)
+    )

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.plans import star
+
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_d_{k}"]) for k in keys])
@@ -93,3 +95,42 @@ def star_integrity(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def stored_attribute_drift(
+    lines: DataFrame, stored: dict[str, DataFrame], dims=None
+) -> DataFrame:
+    """Keys whose stored dimension row disagrees with what this load's lines give.
+
+    The merge keeps the stored row, so these are the keys where the
+    warehouse goes on showing older attributes.  Per dimension: the key's
+    parts, the stored and the load's attribute values (as text, in
+    attribute order) and the key's line count.  Lines are reduced to one
+    row per key before any join.
+    """
+    dims = dims or star.DIMENSIONS
+    parts = []
+    for name, dim in dims.items():
+        keys, attrs = list(dim.keys), list(dim.attributes)
+        incoming = star.build_dimension(lines, dim).select(*keys, *attrs)
+        kept = star.settle_stored(stored[name].select(*dim.columns), dim).select(
+            *[F.col(k).alias(f"_d_{k}") for k in keys], *[F.col(a).alias(f"_s_{a}") for a in attrs]
+        )
+        counts = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("line_count"))
+        counts = counts.select(*[F.col(k).alias(f"_c_{k}") for k in keys], "line_count")
+        same = reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(f"_s_{a}")) for a in attrs])
+        joined = incoming.join(kept, _null_safe(incoming, kept, keys)).where(~same)
+        joined = joined.join(
+            counts,
+            reduce(lambda a, b: a & b, [joined[k].eqNullSafe(counts[f"_c_{k}"]) for k in keys]),
+        )
+        parts.append(
+            joined.select(
+                F.lit(name).alias("dimension"),
+                F.array(*[F.col(k).cast("string") for k in keys]).alias("key_parts"),
+                F.array(*[F.col(f"_s_{a}").cast("string") for a in attrs]).alias("stored_values"),
+                F.array(*[F.col(a).cast("string") for a in attrs]).alias("load_values"),
+                "line_count",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

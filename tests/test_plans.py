@@ -19,7 +19,7 @@ READ_ONLY = [
     "calendar_coverage", "column_null_counts", "unparsed_dates", "segment_drift", "late_files",
     "batch_arrival_stats", "arrival_lag", "approx_distinct_customers", "approx_sales_quantiles",
     "approx_top_products", "normalize_columns", "landing_validation", "append_new_batches",
-    "star_sales_by_region_category", "star_integrity",
+    "star_sales_by_region_category", "star_integrity", "stored_attribute_drift",
 ]
 
 
