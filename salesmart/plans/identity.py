@@ -25,13 +25,9 @@ def customer_identity_groups(lines: DataFrame) -> DataFrame:
     becomes one node of a membership graph instead of linking its ids in
     pairs, so a crowded name costs one row per id.
     """
-    place = F.sha2(
-        F.to_json(
-            F.struct(name_key().alias("n"), "city", "state", "country"),
-            {"ignoreNullFields": "false"},
-        ),
-        256,
-    )
+    # The node is the (name key, city, state, country) struct itself: it
+    # groups and joins exactly, NULL parts included, without hashing.
+    place = F.struct(name_key().alias("n"), "city", "state", "country")
     membership = (
         lines.where(F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull())
         .select(F.col("customer_id").alias("item"), place.alias("group"))
