@@ -83,3 +83,18 @@ def test_window_counts_drop_rows_behind_the_watermark(spark, scratch):
     got = aggregates.event_time_window_counts(spark, landing, cp, out)
     rows = {str(r.window_start): r.row_count for r in got.collect()}
     assert rows == {"2025-09-01 10:00:00": 2, "2025-09-01 13:00:00": 1, "2025-09-01 12:30:00": 1}
+
+
+def test_hourly_counts_keep_late_files_in_their_hour(spark, scratch):
+    landing, cp, out = f"{scratch}/landing", f"{scratch}/cp", f"{scratch}/out"
+    _land(lines(spark, line(file_name="a.csv", event_time="2025-09-01 10:05:00"),
+                line(file_name="a.csv", event_time="2025-09-01 10:05:00")), landing)
+    aggregates.streaming_hourly_counts(spark, landing, cp, out)
+    _land(lines(spark, line(file_name="b.csv", event_time="2025-09-01 11:30:00")), landing)
+    aggregates.streaming_hourly_counts(spark, landing, cp, out)
+    # Made-up late file: sent at 10:40, landing after the 11:00 file.
+    _land(lines(spark, line(file_name="c.csv", event_time="2025-09-01 10:40:00"),
+                line(file_name="d.csv", event_time="junk")), landing)
+    got = aggregates.streaming_hourly_counts(spark, landing, cp, out)
+    rows = {str(r.event_hour): (r.file_count, r.row_count) for r in got.collect()}
+    assert rows == {"2025-09-01 10:00:00": (2, 3), "2025-09-01 11:00:00": (1, 1)}
