@@ -30,6 +30,7 @@ from salesmart.schema import (
     DECLARED_HEADER,
     HEADER_RENAMES,
     ORDER_LINE_SCHEMA,
+    REQUIRED_COLUMNS,
 )
 
 # A number as a feed writes it: optional sign, digits with an optional
@@ -197,12 +198,17 @@ def export_landing_csv(
     )
 
 
-def read_inferred_export(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred_export(
+    spark: SparkSession, path: str, required: Iterable[str] | None = REQUIRED_COLUMNS
+) -> DataFrame:
     """Read a raw source export: names from its header, types inferred from its text.
 
-    Header names are normalised (trimmed, lower-cased, '.' as '_').  Type
-    inference costs one extra pass over the files; use it for exports, not
-    for the landing feed, whose schema is declared.
+    Header names are normalised (trimmed, lower-cased, '.' as '_', the
+    feed's group column named as in bronze).  When ``required`` columns are
+    missing, every missing one is named in the error, before any row is
+    read; extra columns are allowed.  Type inference costs one extra pass
+    over the files; use it for exports, not for the landing feed, whose
+    schema is declared.
     """
     raw = (
         spark.read.options(**READ_OPTIONS)
@@ -210,7 +216,11 @@ def read_inferred_export(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", "true")
         .csv(path)
     )
-    return raw.toDF(*[normalize_name(c) for c in raw.columns])
+    names = normalized_names(raw.columns)
+    missing = [c for c in (required or []) if c not in names]
+    if missing:
+        raise HeaderError(f"export lacks required columns: {', '.join(missing)}")
+    return raw.toDF(*names)
 
 
 def _relative_to(root: str, path: F.Column) -> F.Column:

@@ -154,3 +154,22 @@ def test_folder_listing_and_ingest(spark, scratch):
         ("O-1", "feed01/a.csv", 7, "2025-09-01 10:00:00")
     ]
     assert read_lake_table(spark, os.path.join(scratch, "bronze")).count() == 1
+
+
+def test_inferred_export_names_types_and_required_columns(spark, scratch):
+    from salesmart.sources.landing import read_inferred_export
+
+    good = os.path.join(scratch, "good")
+    os.makedirs(good)
+    with open(os.path.join(good, "x.csv"), "w") as fh:
+        fh.write(",".join(DECLARED_HEADER[:22] + ["simulated_customer_group", " Extra "]) + "\n")
+        fh.write(",".join(["O-1", "2012-02-29"] + ["t"] * 4 + ["1.5", "2", "3", "0", "1"] + ["u"] * 9 + ["2012", "EMEA", "G", "e"]) + "\n")
+    df = read_inferred_export(spark, good)
+    assert df.columns[-2:] == ["customer_group", "extra"]
+    assert dict(df.dtypes)["sales"] == "double" and dict(df.dtypes)["quantity"] == "int"
+    short = os.path.join(scratch, "short")
+    os.makedirs(short)
+    with open(os.path.join(short, "y.csv"), "w") as fh:
+        fh.write(",".join(h for h in DECLARED_HEADER[:22] if h not in ("Profit", "Market")) + "\n")
+    with pytest.raises(HeaderError, match="profit, market"):
+        read_inferred_export(spark, short)
