@@ -173,3 +173,14 @@ def test_inferred_export_names_types_and_required_columns(spark, scratch):
         fh.write(",".join(h for h in DECLARED_HEADER[:22] if h not in ("Profit", "Market")) + "\n")
     with pytest.raises(HeaderError, match="profit, market"):
         read_inferred_export(spark, short)
+
+
+def test_numeric_text_read_then_filled(spark, scratch):
+    from salesmart.operators import coerce_numeric
+
+    path = os.path.join(scratch, "n.csv")
+    with open(path, "w") as fh:
+        fh.write("Sales,Order.ID\n,a\nn/a,b\nNaN,c\n\"1,200\",d\n1d,e\n 4 ,f\n-12.5,g\n")
+    read = read_landing_csv(spark, path, "Sales,Order.ID").orderBy("order_id")
+    got = [r.sales for r in coerce_numeric(read).collect()]
+    assert got == [0.0, 0.0, 0.0, 0.0, 0.0, 4.0, -12.5]
