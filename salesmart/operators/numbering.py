@@ -52,8 +52,9 @@ def number_rows(
 def _ranged(df: DataFrame, order_by: Sequence[Column], num_partitions: int | None, value=None):
     """Range-partition ``df`` and count (and optionally sum) each partition.
 
-    The counting branch reads the same range exchange without sorting it,
-    so Spark can reuse the shuffle for both branches.
+    The counting branch reads the same range exchange without sorting it;
+    adaptive execution reuses that one shuffle for both branches (the final
+    plan shows a reused exchange), so a global rank costs a single shuffle.
     """
     parts = num_partitions or int(
         df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
