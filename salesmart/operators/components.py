@@ -1,15 +1,13 @@
-"""Connected components of a membership graph, as Spark joins and aggregates.
-
-Items (customer ids) belong to groups (one name at one location); items
-sharing a group are linked, and components are the sets of items connected
-by chains of links.  Links are never enumerated pairwise: every item only
-ever meets the groups it belongs to, so a group with a third of all items
-costs one row per member, not a square of them.
-
-Labels start as the item itself and repeatedly take the lowest label among
-all groups of all groups an item belongs to, until no label changes; the
-final label is the component's lowest item.  Lineage is cut with a reliable
-``checkpoint()`` to the session's checkpoint folder every few rounds.
+"""Connected components by alternating star contractions, as joins and aggregates.
+
+Every round re-hangs each node's neighbours on the lowest node among them:
+first the higher neighbours (large star), then the lower ones (small star).
+A chain of links shortens by a constant factor each round, so rounds grow
+with the logarithm of the longest chain.  The loop ends when a round changes
+no edge, at which point every component is one star around its lowest node.
+
+Each round's edges are written to the session's shared work folder, which
+keeps plans short and lets the job survive lost executors.
 """
 
 from __future__ import annotations
@@ -17,56 +15,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import work_root
+from salesmart.session import stored
+
+
+def edge_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Label every node that has a link with the lowest node it can reach.
+
+    ``edges`` has one row per link between the nodes in columns ``a`` and
+    ``b``, in either direction; repeats, loops and NULLs are allowed and
+    ignored.  Returns (node, component) for the nodes of the remaining links.
+    """
+    links = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b")
+    links = stored(_downward(links), "components")
+    state = _fingerprint(links)
+    while state[0]:
+        links = stored(_small_star(_large_star(links)), "components")
+        before, state = state, _fingerprint(links)
+        if before == state:
+            break
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
 def connected_components(
-    membership: DataFrame,
-    item: str = "item",
-    group: str = "group",
-    max_rounds: int = 100,
-    checkpoint_every: int = 3,
+    membership: DataFrame, item: str = "item", group: str = "group"
 ) -> DataFrame:
     """Label each item with the lowest item of its component.
 
     ``membership`` has one row per (item, group); duplicates are allowed.
-    Returns (item, component).  The number of rounds grows with the
-    longest chain of links; raises if labels still change after
-    ``max_rounds`` rounds.
+    Items sharing a group are linked.  Every member is linked to its group's
+    lowest member only, so a group with a third of all items costs one row per
+    member, not a square of them.  Returns (item, component).
     """
-    spark = membership.sparkSession
-    work_root(spark)  # makes sure a checkpoint folder is set
-    edges = (
-        membership.select(F.col(item).alias("i"), F.col(group).alias("g")).distinct().cache()
+    members = membership.select(F.col(item).alias("i"), F.col(group).alias("g")).distinct()
+    lowest = members.groupBy("g").agg(F.min("i").alias("low"))
+    found = edge_components(members.join(lowest, "g").select("i", "low"), "i", "low")
+    return (
+        members.select("i")
+        .distinct()
+        .join(found, F.col("i") == F.col("node"), "left")
+        .select(F.col("i").alias(item), F.coalesce("component", "i").alias("component"))
+    )
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Each link once, from its higher node ``a`` to its lower node ``b``."""
+    up = F.col("a") > F.col("b")
+    return links.select(
+        F.when(up, F.col("a")).otherwise(F.col("b")).alias("a"),
+        F.when(up, F.col("b")).otherwise(F.col("a")).alias("b"),
+    ).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every higher neighbour of a node to the lowest node around it."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(
+        "a", F.when(F.col("low") < F.col("a"), F.col("low")).otherwise(F.col("a")).alias("low")
+    )
+    return (
+        both.join(lowest, "a")
+        .where(F.col("b") > F.col("a"))
+        .select(F.col("b").alias("a"), F.col("low").alias("b"))
+        .distinct()
     )
-    labels = edges.select("i").distinct().withColumn("label", F.col("i"))
-    kept: list[DataFrame] = [edges]
-    try:
-        for n in range(1, max_rounds + 1):
-            group_min = edges.join(labels, "i").groupBy("g").agg(F.min("label").alias("gl"))
-            new_labels = (
-                edges.join(group_min, "g").groupBy("i").agg(F.min("gl").alias("label")).cache()
-            )
-            # Cached rounds are recomputed from lineage if an executor is
-            # lost; every few rounds a reliable checkpoint (of the cached
-            # data, so nothing is computed twice) keeps that lineage short.
-            if n % checkpoint_every == 0:
-                new_labels = new_labels.checkpoint()
-            kept.append(new_labels)
-            changed = (
-                new_labels.alias("n")
-                .join(labels.alias("o"), "i")
-                .where(F.col("n.label") != F.col("o.label"))
-                .limit(1)
-                .count()
-            )
-            labels = new_labels
-            if changed == 0:
-                # A reliable copy of the (cached) result outlives the caches.
-                return labels.checkpoint().select(
-                    F.col("i").alias(item), F.col("label").alias("component")
-                )
-    finally:
-        for df in kept:
-            df.unpersist()
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and its lower neighbours to the lowest of them."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    moved = links.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.where("a != b").unionByName(lowest.withColumnRenamed("low", "b")).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Edge count and an order-free sum of edge hashes, to tell a settled graph."""
+    total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    return tuple(links.agg(F.count(F.lit(1)), total).first())

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,6 +48,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work root and return it read back.
+
+    Cuts the lineage for good: a later reader starts from files every executor
+    can reach, so an executor lost meanwhile costs nothing computed before.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Session settings the jobs are designed for at scale.  All are runtime SQL
 # settings: adaptive execution re-plans from measured shuffle sizes,
 # coalesces small partitions, splits skewed join partitions and broadcasts a
