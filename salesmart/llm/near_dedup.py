@@ -94,15 +94,18 @@ def least_matches(similarity: float, miss: float) -> list[int]:
     return bounds
 
 
-def surviving(one: np.ndarray, two: np.ndarray, bounds: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows of two signature matrices stay after every batch, and their matches."""
-    alive = np.arange(len(one))
-    matches = np.zeros(len(one), np.int64)
+def surviving(
+    one: np.ndarray, two: np.ndarray, i: np.ndarray, j: np.ndarray, bounds: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs (row i of ``one``, row j of ``two``) stay after every batch, and their matches."""
+    alive = np.arange(len(i))
+    matches = np.zeros(len(i), np.int64)
     for batch, bound in enumerate(bounds):
         part = slice(batch * BATCH, (batch + 1) * BATCH)
-        matches[alive] += (one[alive, part] == two[alive, part]).sum(axis=1)
-        alive = alive[matches[alive] >= bound]
-    return alive, matches[alive]
+        matches += (one[i[alive], part] == two[j[alive], part]).sum(axis=1)
+        stay = matches >= bound
+        alive, matches = alive[stay], matches[stay]
+    return alive, matches
 
 
 def _signatures(column: pd.Series) -> np.ndarray:
@@ -220,7 +223,8 @@ def _compare(pairs: DataFrame, signed: DataFrame, bounds: list[int]) -> DataFram
         for frame in frames:
             if len(frame):
                 one, two = _signatures(frame["one"]), _signatures(frame["two"])
-                alive, matches = surviving(one, two, bounds)
+                every = np.arange(len(frame))
+                alive, matches = surviving(one, two, every, every, bounds)
                 yield frame[["a", "b"]].iloc[alive].assign(matches=matches)
 
     one = signed.select(F.col("doc").alias("a"), F.col("signature").alias("one"))
@@ -273,7 +277,8 @@ def _search_buckets(
     """Up to ``most`` untested pairs per document with members of other components.
 
     Members outside a bucket's largest component are compared with all its members.
-    Large buckets are cut into blocks, and each pair of blocks is a group of its own.
+    Small buckets share a group; large ones are cut into blocks, and each pair of blocks
+    goes to a group of its own.
     """
     blocks = (1 + F.floor(F.col("size") / block_rows)).cast("int")
     rows = open_buckets.join(signed, "doc").withColumn("blocks", blocks).withColumn(
@@ -292,27 +297,40 @@ def _search_buckets(
     offered = rows.select("bucket", "doc", "component", "signature", every.alias("i"),
                           F.col("own").alias("j"), F.lit(0).cast("long").alias("quota"))
 
+    cells = 1 + asking.count() // block_rows
+
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        asks = group[group["quota"] > 0]
-        offers = group[group["quota"] == 0]
+        group = group.sort_values("bucket", kind="stable")
+        asks, offers = group[group["quota"] > 0], group[group["quota"] == 0]
+        if asks.empty or offers.empty:
+            return pd.DataFrame({"a": [], "b": [], "matches": []}, dtype="int64")
+        one, two = _signatures(asks["signature"]), _signatures(offers["signature"])
+        buckets = offers["bucket"].to_numpy()
+        first = np.searchsorted(buckets, asks["bucket"].to_numpy(), "left")
+        sizes = np.searchsorted(buckets, asks["bucket"].to_numpy(), "right") - first
+        asked, held = asks["component"].to_numpy(), offers["component"].to_numpy()
         out = []
-        theirs = _signatures(offers["signature"]) if len(offers) else None
-        names, parts = offers["doc"].to_numpy(), offers["component"].to_numpy()
-        for doc, part, signature, quota in zip(
-            asks["doc"], asks["component"], asks["signature"], asks["quota"]
-        ):
-            others = np.flatnonzero(parts != part)
-            if len(others):
-                own = np.broadcast_to(np.frombuffer(signature, np.uint32), (len(others), HASHES))
-                alive, matches = surviving(own, theirs[others], bounds)
-                order = np.lexsort((names[others[alive]], -matches))[:quota]
-                out += [(doc, names[others[alive[n]]], matches[n], quota) for n in order]
-        return pd.DataFrame(out, columns=["a", "b", "matches", "quota"]).astype("int64")
+        # Askers in steps of bounded numbers of pairs.
+        steps = np.unique(np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), 200_000)))
+        for begin, end in zip(steps, [*steps[1:], len(asks)]):
+            count = sizes[begin:end]
+            i = np.repeat(np.arange(begin, end), count)
+            j = np.arange(count.sum()) + np.repeat(first[begin:end] - np.cumsum(count) + count, count)
+            other = asked[i] != held[j]
+            i, j = i[other], j[other]
+            alive, matches = surviving(one, two, i, j, bounds)
+            out.append(pd.DataFrame({
+                "a": asks["doc"].to_numpy()[i[alive]], "b": offers["doc"].to_numpy()[j[alive]],
+                "matches": matches, "quota": asks["quota"].to_numpy()[i[alive]],
+            }))
+        pairs = pd.concat(out).drop_duplicates(["a", "b"])
+        pairs = pairs.sort_values(["a", "matches", "b"], ascending=[True, False, True])
+        return pairs[pairs.groupby("a").cumcount() < pairs["quota"]][["a", "b", "matches"]]
 
     found = (
         asking.unionByName(offered)
-        .groupBy("bucket", "i", "j")
-        .applyInPandas(search, "a long, b long, matches long, quota long")
+        .groupBy(F.pmod("bucket", F.lit(cells)).alias("cell"), "i", "j")
+        .applyInPandas(search, "a long, b long, matches long")
         .distinct()
         .join(before, ["a", "b"], "left_anti")
     )
