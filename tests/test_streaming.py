@@ -98,3 +98,42 @@ def test_hourly_counts_keep_late_files_in_their_hour(spark, scratch):
     got = aggregates.streaming_hourly_counts(spark, landing, cp, out)
     rows = {str(r.event_hour): (r.file_count, r.row_count) for r in got.collect()}
     assert rows == {"2025-09-01 10:00:00": (2, 3), "2025-09-01 11:00:00": (1, 1)}
+
+
+def test_a_stop_between_the_two_streams_loses_nothing(spark, scratch, monkeypatch):
+    listing = spark.createDataFrame(
+        [(f"{n}.csv", dt.datetime(2025, 9, n)) for n in (1, 2, 3)],
+        "file_name string, written_at timestamp_ntz",
+    )
+    stored = spark.createDataFrame(
+        [("S", "Old", "Home", "Retail", dt.date(2020, 1, 1))],
+        "customer_id string, customer_name string, segment string, customer_type string, created_date date",
+    )
+
+    def dedupe():
+        got = merge.streaming_dedupe(spark, f"{scratch}/l", listing, f"{scratch}/c1", f"{scratch}/o1")
+        return sorted(r.order_id for r in got.collect())
+
+    def upsert():
+        got = merge.streaming_customer_upsert(
+            spark, f"{scratch}/l", listing, stored, f"{scratch}/c2", f"{scratch}/o2")
+        return sorted(r.customer_id for r in got.collect())
+
+    _land(lines(spark, line(file_name="1.csv", order_id="A", customer_id="A")), f"{scratch}/l")
+    assert (dedupe(), upsert()) == (["A"], ["A", "S"])
+    _land(lines(spark, line(file_name="2.csv", order_id="B", customer_id="B")), f"{scratch}/l")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(merge, "first_seen", stop)
+        for job in (dedupe, upsert):
+            try:
+                job()
+            except KeyboardInterrupt:
+                pass
+    _land(lines(spark, line(file_name="3.csv", order_id="C", customer_id="C"),
+                line(file_name="3.csv", order_id="B", customer_id="B")), f"{scratch}/l")
+    assert (dedupe(), upsert()) == (["A", "B", "C"], ["A", "B", "C", "S"])
+    assert (dedupe(), upsert()) == (["A", "B", "C"], ["A", "B", "C", "S"])
