@@ -465,20 +465,15 @@ def median_order_value(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_pair_counts(
-    lines: DataFrame, min_orders: int = 3, heavy_threshold: int = 64
-) -> DataFrame:
+def product_pair_counts(lines: DataFrame, min_orders: int = 3, block_products: int = 256) -> DataFrame:
     """Pairs of products bought in the same order at least ``min_orders`` times.
 
     A pair can reach ``min_orders`` only if each product does, so products in
-    fewer orders are dropped first (the a-priori rule).  Orders holding more
-    than ``heavy_threshold`` of the remaining products are heavy: forming
-    all their pairs would cost the square of their size.  Light orders form
-    pairs with a self-join on the order.  Heavy orders then only add to the
-    pairs light orders found, through joins on their memberships; their own
-    pairs are formed only when there are at least ``min_orders`` heavy
-    orders, the one case where a pair seen in heavy orders alone can
-    qualify.  The counts are exact in every case.
+    fewer orders are dropped first (the a-priori rule).  Every order's products are
+    dealt into blocks of about ``block_products``, and each pair of blocks meets in a
+    join key of its own, so an order with thousands of products is spread over many
+    tasks; an order of usual size is a single block.  Counts are summed before they
+    are shuffled.
     """
     baskets = (
         lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
@@ -492,48 +487,23 @@ def product_pair_counts(
         .select("product_id")
     )
     kept = baskets.join(frequent, "product_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(_one()).alias("_k"))
-    sized = kept.join(sizes, "order_id")
-    light = sized.where(F.col("_k") <= heavy_threshold).select("order_id", "product_id")
-    heavy = sized.where(F.col("_k") > heavy_threshold).select("order_id", "product_id")
-
-    def pairs(members: DataFrame) -> DataFrame:
-        a = members.select("order_id", F.col("product_id").alias("product_a"))
-        b = members.select("order_id", F.col("product_id").alias("product_b"))
-        return (
-            a.join(b, "order_id")
-            .where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b")
-            .agg(F.count(_one()).alias("order_count"))
-        )
-
-    found = pairs(light)
-    heavy_orders = sizes.where(F.col("_k") > heavy_threshold).count()
-    if heavy_orders >= min_orders:
-        extra = pairs(heavy).withColumnRenamed("order_count", "_extra")
-        found = found.join(extra, ["product_a", "product_b"], "full_outer").select(
-            "product_a",
-            "product_b",
-            (F.coalesce("order_count", F.lit(0)) + F.coalesce("_extra", F.lit(0))).alias(
-                "order_count"
-            ),
-        )
-    elif heavy_orders > 0:
-        # Each found pair gains one for every heavy order holding both products.
-        in_a = heavy.select(F.col("product_id").alias("product_a"), F.col("order_id").alias("_h"))
-        in_b = heavy.select(F.col("product_id").alias("product_b"), F.col("order_id").alias("_h"))
-        shared = (
-            found.select("product_a", "product_b")
-            .join(in_a, "product_a")
-            .join(in_b, ["product_b", "_h"], "left_semi")
-            .groupBy("product_a", "product_b")
-            .agg(F.count(_one()).alias("_extra"))
-        )
-        found = found.join(shared, ["product_a", "product_b"], "left").select(
-            "product_a",
-            "product_b",
-            (F.col("order_count") + F.coalesce("_extra", F.lit(0))).alias("order_count"),
-        )
+    blocks = kept.groupBy("order_id").agg(
+        (F.floor((F.count(_one()) - 1) / block_products) + 1).cast("int").alias("_blocks")
+    )
+    dealt = kept.join(blocks, "order_id").withColumn(
+        "_own", F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int")
+    )
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    a = dealt.select("order_id", F.col("product_id").alias("product_a"),
+                     F.col("_own").alias("_i"), every.alias("_j"))
+    b = dealt.select("order_id", F.col("product_id").alias("product_b"),
+                     every.alias("_i"), F.col("_own").alias("_j"))
+    found = (
+        a.join(b, ["order_id", "_i", "_j"])
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(_one()).alias("order_count"))
+    )
     return found.where(F.col("order_count") >= min_orders).select(
         "product_a", "product_b", F.col("order_count").cast("bigint").alias("order_count")
     )

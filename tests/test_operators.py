@@ -116,12 +116,12 @@ def test_product_pairs_exact_with_heavy_orders(spark):
     want = _brute_pairs(baskets, 3)
     for threshold in (64, 8, 3):
         got = {(r.product_a, r.product_b): r.order_count
-               for r in product_pair_counts(df, 3, heavy_threshold=threshold).collect()}
+               for r in product_pair_counts(df, 3, block_products=threshold).collect()}
         assert got == want, threshold
     many = baskets + [(f"big{i}", f"p{j}") for i in range(3, 6) for j in range(13)]
     df2 = lines(spark, *[line(order_id=o, product_id=p) for o, p in many])
     got = {(r.product_a, r.product_b): r.order_count
-           for r in product_pair_counts(df2, 3, heavy_threshold=8).collect()}
+           for r in product_pair_counts(df2, 3, block_products=8).collect()}
     assert got == _brute_pairs(many, 3)
 
 
@@ -145,3 +145,13 @@ def test_dedupe_by_key_picks_lowest_with_nulls_last(spark):
     )
     got = {tuple(r) for r in dedupe_by_key(df, ["key"], ["name"]).collect()}
     assert got == {("k", "a", 3), (None, "y", 5)}
+
+
+def test_a_long_chain_settles_and_keeps_components_apart(spark):
+    from salesmart.operators.components import connected_components
+
+    rows = [(n + k, n) for n in range(1000) for k in (0, 1)] + [(5000, 7000), (5001, 7000)]
+    df = spark.createDataFrame(rows + [(9000, 9000)], "item long, group long")
+    got = {r.item: r.component for r in connected_components(df).collect()}
+    assert all(got[n] == 0 for n in range(1001))
+    assert (got[5000], got[5001], got[9000]) == (5000, 5000, 9000)
