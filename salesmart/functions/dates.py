@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A date, optionally followed by a space and a clock time with an optional
 # fraction of a second: 2012-02-29, 2012-02-29 00:00:00, 2012-02-29 00:00:00.000
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -6,18 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: What is trimmed from header names: ASCII white space, no-break space, byte-order mark.
+NAME_SPACE = " \t\n\x0b\x0c\r\u00a0\ufeff"
+
+
 def normalize_name(name: str) -> str:
-    """Map one header name to its column name: trimmed, lower-cased, '.' as '_'."""
-    return name.strip().lower().replace(".", "_")
+    """Map one header name to its column name: trimmed, lower-cased, '.' as '_'.
+
+    Surrounding white space is :data:`NAME_SPACE`, which includes the byte-order
+    mark that some programs write at the start of a file.
+    """
+    return name.strip(NAME_SPACE).lower().replace(".", "_")
 
 
 def normalize_name_col(c: Column) -> Column:
     """Column form of :func:`normalize_name`, for header texts held in a table.
 
-    Trims the same white space as Python's ``str.strip`` for the characters a
-    header line can hold (spaces, tabs, carriage returns).
+    Trims the same characters.
     """
-    trimmed = F.regexp_replace(c, r"^[\s\x{FEFF}]+|[\s\x{FEFF}]+$", "")
+    trimmed = F.trim(c, F.lit(NAME_SPACE))
     return F.replace(F.lower(trimmed), F.lit("."), F.lit("_"))
 
 

@@ -93,8 +93,10 @@ def _typed(c, target) -> F.Column:
     if isinstance(target, DoubleType):
         return number
     if isinstance(target, (IntegerType, LongType)):
-        # '3.0' and '2.7' read as 3 and 2, as a float column written by a feed
-        return number.try_cast(target.simpleString())
+        # Plain digits are read as they are; '3.0' and '2.7' read as 3 and 2, as a
+        # float column written by a feed.
+        whole = F.when(c.rlike(r"^\s*[+-]?\d+\s*\z"), F.trim(c).try_cast(target.simpleString()))
+        return F.coalesce(whole, number.try_cast(target.simpleString()))
     return c.try_cast(target.simpleString())
 
 

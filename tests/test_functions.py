@@ -68,3 +68,17 @@ def test_send_time_fills_only_missing_arrival(spark):
     )
     got = [str(r[0]) for r in df.select(landed_at()).collect()]
     assert got == ["2025-09-01 10:00:00", "2025-09-01 09:00:00", "None", "2025-09-02 00:00:00"]
+
+
+def test_text_is_read_to_its_very_end(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.functions.dates import order_date
+    from salesmart.functions.text import normalize_name, normalize_name_col
+    from salesmart.sources.landing import _typed
+    from pyspark.sql.types import LongType
+
+    df = spark.createDataFrame([("2012-02-29\n", "9007199254740993", "﻿ Order.ID ")], "d string, n string, h string")
+    got = df.select(order_date("d"), _typed(F.col("n"), LongType()), normalize_name_col(F.col("h"))).first()
+    assert tuple(got) == (None, 9007199254740993, "order_id")
+    assert normalize_name("﻿ Order.ID ") == "order_id"
