@@ -10,11 +10,13 @@ warehouse) write under a fresh folder of the session's shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import rows as row_ops
 from salesmart.plans import approx, arrivals, bronze, identity, pipeline, publish, quality, reports, star, star_queries
 from salesmart.session import new_work_dir
 from salesmart.sources import landing
+from salesmart.sources.lake import read_lake_table, schema_rows, write_lake_table
 from salesmart.sources.tables import TABLE_NAMES, read_table
 from salesmart.sources.warehouse import Warehouse
 
@@ -175,35 +177,50 @@ def dim_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order line as a fact row."""
-    return star.fact_sales(_lines(spark, tables_dir))
+    return _replaced(star.fact_sales(_lines(spark, tables_dir)), "fact_sales")
+
+
+def _replaced(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a lake table's next version and return the table as stored.
+
+    Readers see the old version until the new one is whole, so a failed write leaves
+    the old table readable.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/{name}"
+    write_lake_table(df, path)
+    return read_lake_table(df.sparkSession, path)
 
 
 def merge_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This load's customers merged into the stored customer dimension."""
-    return star.merge_customers(
+    merged = star.merge_customers(
         read_table(spark, tables_dir, "known_customers"), _lines(spark, tables_dir), AS_OF
     )
+    return _replaced(merged, "dim_customer")
 
 
 def merge_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This load's products merged into the stored product dimension."""
-    return star.merge_products(
+    merged = star.merge_products(
         read_table(spark, tables_dir, "known_products"), _lines(spark, tables_dir)
     )
+    return _replaced(merged, "dim_product")
 
 
 def merge_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This load's orders merged into the stored order dimension."""
-    return star.merge_orders(
+    merged = star.merge_orders(
         read_table(spark, tables_dir, "known_orders"), _lines(spark, tables_dir)
     )
+    return _replaced(merged, "dim_order")
 
 
 def merge_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This load's locations merged into the stored location dimension."""
-    return star.merge_locations(
+    merged = star.merge_locations(
         read_table(spark, tables_dir, "known_locations"), _lines(spark, tables_dir)
     )
+    return _replaced(merged, "dim_location")
 
 
 # -- row operators ----------------------------------------------------------------
@@ -370,14 +387,15 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines typed and written as bronze, read back."""
     written = bronze.ingest(_lines(spark, tables_dir), f"{new_work_dir(spark, 'ingest')}/bronze")
     if written is None:
-        return star.fact_sales(_lines(spark, tables_dir)).limit(0)
+        return bronze.to_bronze(_lines(spark, tables_dir)).limit(0)
     return written
 
 
 def bronze_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written bronze table's columns and types, read back."""
     path = f"{new_work_dir(spark, 'ingest')}/bronze"
-    bronze.ingest(_lines(spark, tables_dir), path)
+    if bronze.ingest(_lines(spark, tables_dir), path) is None:
+        return schema_rows(spark, bronze.to_bronze(_lines(spark, tables_dir)).schema)
     return bronze.bronze_schema(spark, path)
 
 
@@ -435,11 +453,14 @@ def end_to_end_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows of batches the warehouse has not loaded yet."""
-    return publish.new_fact_batches(
-        star.fact_sales(_lines(spark, tables_dir)),
-        read_table(spark, tables_dir, "loaded_batches"),
+    """Append the fact rows of batches the warehouse has not loaded yet, and return them."""
+    warehouse = _warehouse_with_ledger(spark, tables_dir)
+    fresh = publish.new_fact_batches(
+        star.fact_sales(_lines(spark, tables_dir)), warehouse.ledger(spark)
     )
+    spread = F.when(F.col("batch_id").isNull(), F.xxhash64(*fresh.columns))
+    warehouse.write(fresh.repartition("batch_id", spread), "FACT_SALES", "append")
+    return warehouse.read(spark, "FACT_SALES")
 
 
 def csv_batch_export(spark: SparkSession, tables_dir: str) -> DataFrame:
