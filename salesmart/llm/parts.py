@@ -37,7 +37,8 @@ def cut_parts(
     their other columns as they are; a column called ``removed`` is replaced.
     """
     source = documents.drop("removed")
-    joined = source.join(gone, source[key] == gone["doc"], "left").drop("doc")
+    listed = gone.select(F.col("doc").alias("_gone_doc"), F.col("parts").alias("_gone_parts"))
+    joined = source.join(listed, source[key] == listed["_gone_doc"], "left").drop("_gone_doc")
     at, last = source.columns.index(text), len(source.columns)
     fields = [*source.schema.fields, StructField("removed", LongType())]
 

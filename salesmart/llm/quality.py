@@ -94,7 +94,7 @@ class QualityModel:
     def score(self, statistics: np.ndarray) -> np.ndarray:
         """The probability, from 0 to 1, that each row is of the good class."""
         if self.priors.min() == 0:
-            return np.full(len(statistics), self.priors[1] / max(self.priors.sum(), 1e-9))
+            return np.full(len(statistics), self.priors[1])
         logs = []
         for prior, mean, whitener in zip(self.priors, self.means, self.whiteners):
             distance = (((statistics - mean) @ whitener.T) ** 2).sum(axis=1)
@@ -109,8 +109,8 @@ def fit_quality(
 
     ``pooling`` is the weight of the pooled covariance in each class's, and
     ``rounding`` that of a sphere of the same average variance.  Other labels are
-    ignored.  With a class missing, every score is the share of good examples
-    (0.5 without any), pulled towards neither.
+    ignored.  With a class missing, every score is the share of good examples,
+    or 0.5 without any.
     """
     size = len(STATISTICS)
     upper = [(i, j) for i in range(size) for j in range(i, size)]
