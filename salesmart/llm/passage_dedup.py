@@ -1,8 +1,8 @@
 """Remove passages that already stand elsewhere, found as runs of sentences.
 
-From every sentence on, the shortest run of at least ``span`` sentences and
-``least_words`` words is hashed, and equal runs are brought together across all
-documents.  A run's first place (lowest document, then lowest position) stays; every
+From every sentence on, and up to every sentence, the shortest run of at least ``span``
+sentences and ``least_words`` words is hashed, and equal runs are brought together across
+all documents.  A run's first place (lowest document, then lowest position) stays; every
 sentence covered by a later place of a repeated run goes.
 
 Sentences end at ``.``, ``!``, ``?`` or a line break; long ones are cut at a comma or
@@ -37,18 +37,32 @@ def split_sentences(text: str) -> Iterator[list[str]]:
 
 
 def _runs(text: str, span: int, least_words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, first sentence, number of sentences) of each run."""
+    """(hash, first sentence, number of sentences) of each run.
+
+    The shortest runs from neighbouring sentences may end several sentences apart.  The
+    earlier one is then also taken up to each sentence between, so that a
+    repeated passage is covered to its last sentence.
+    """
     sentences = list(split_sentences(text.lower()))
     hashes = [xxhash.xxh3_64_digest(" ".join(words)) for words in sentences]
     sizes = [len(words) for words in sentences]
+
+    def run(begin: int, end: int) -> tuple[int, int, int]:
+        return xxhash.xxh3_64_intdigest(b"".join(hashes[begin:end])) - 2**63, begin, end - begin
+
     end = size = 0
     for n in range(len(sentences)):
+        before = end
         while end < len(sentences) and (end - n < span or size < least_words):
             size += sizes[end]
             end += 1
-        if end - n < span or size < least_words:
+        enough = end - n >= span and size >= least_words
+        if n:
+            for between in range(before + 1, end if enough else end + 1):
+                yield run(n - 1, between)
+        if not enough:
             return
-        yield xxhash.xxh3_64_intdigest(b"".join(hashes[n:end])) - 2**63, n, end - n
+        yield run(n, end)
         size -= sizes[n]
 
 
