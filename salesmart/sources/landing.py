@@ -2,18 +2,20 @@
 
 Feeds drop comma-separated UTF-8 files with a header line.  Files may pad
 names with spaces, move columns, add unknown ones or lack some.  Spark's CSV
-reader binds fields by position, so files are read one header layout at a
-time: each layout gets a schema of its own header names (and
-``enforceSchema=False`` makes Spark check every file's header against it),
-then names are normalised and bound to the order-line columns by name.
+reader binds fields by position, so a folder's files are read as rows of plain
+text fields, header lines included, and every task binds a file's rows by the header
+it has just read.  One plan serves any mix of layouts, batch or stream, and no
+list of files or headers reaches the driver.
 Quotes are doubled inside quoted fields (``escape='"'``), never
 backslash-escaped, so a name such as ``Rack, 12" deep`` stays one field.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -150,29 +152,97 @@ def read_landing_csv(
     return bind_by_name(raw, root=root)
 
 
+# With line breaks inside quotes allowed, Spark never splits a file, so its rows
+# follow its header in one task.
+FIELD_OPTIONS = READ_OPTIONS | {"header": "false", "multiLine": "true", "recursiveFileLookup": "true"}
+
+
+def text_fields(most: int) -> StructType:
+    """A schema of ``most`` text fields for rows whose header is not known yet.
+
+    Spark's reader spends time on every field a row lacks, so ``most`` should be little
+    more than the widest header.
+    """
+    return StructType([StructField(f"field_{n}", StringType()) for n in range(most)])
+
+
+def bind_by_file_header(fields: DataFrame, root: str) -> DataFrame:
+    """Bind rows read as :func:`text_fields` with ``FIELD_OPTIONS`` by their files' headers.
+
+    Returns the order-line columns and ``landing_file``, the file's path below ``root``,
+    which also fills ``file_name`` where the header has no such column.  Columns a header
+    lacks are NULL and unknown ones are dropped.  Files whose header names clash give no rows;
+    :func:`salesmart.plans.bronze.landing_validation` lists them.
+    """
+    path = F.col("_metadata.file_path")
+    file = F.coalesce(_relative_to(root, path), path).alias("landing_file")
+    names = [field.name for field in ORDER_LINE_SCHEMA.fields]
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, places = None, None
+        for batch in batches:
+            for file, start, stop in _file_runs(batch.column(0)):
+                if file != current:
+                    header = [column[start].as_py() for column in batch.columns[1:]]
+                    current, places = file, _places(header, file)
+                    start += 1
+                if places is None or start == stop:
+                    continue
+                rows = batch.slice(start, stop - start)
+                lacking = {"file_name": rows.column(0)}
+                empty = pa.nulls(len(rows), pa.string())
+                bound = [
+                    rows.column(places[name] + 1) if name in places else lacking.get(name, empty)
+                    for name in names
+                ]
+                yield pa.RecordBatch.from_arrays([rows.column(0), *bound], ["landing_file", *names])
+
+    texts = StructType([StructField(name, StringType()) for name in ["landing_file", *names]])
+    bound = fields.select(file, *fields.columns).mapInArrow(bind, texts)
+    return bound.select(
+        "landing_file",
+        *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in ORDER_LINE_SCHEMA.fields],
+    )
+
+
+def _file_runs(files: pa.Array) -> Iterator[tuple[str, int, int]]:
+    """(file, first row, row after the last) of each run of rows from one file."""
+    runs, start = pc.run_end_encode(files), 0
+    for file, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+        yield file, start, stop
+        start = stop
+
+
+def _places(header: list[str | None], file: str) -> dict[str, int] | None:
+    """Where each column stands in a file's rows; None when header names clash."""
+    if header[-1] is not None:
+        raise HeaderError(f"{file} has {len(header)} columns or more; raise most_fields")
+    while header and header[-1] is None:
+        header.pop()
+    try:
+        return {name: n for n, name in enumerate(normalized_names(h or "" for h in header))}
+    except HeaderError:
+        return None
+
+
 def read_landing_folder(
-    spark: SparkSession, root: str, listing: DataFrame, multi_line: bool = True
+    spark: SparkSession,
+    root: str,
+    listing: DataFrame | None = None,
+    pattern: str = "*.csv",
+    most_fields: int = 32,
 ) -> DataFrame:
-    """Read every listed landing file, one read per distinct header layout.
+    """Read a landing folder's files, each bound by its own header.
 
-    ``listing`` holds ``file_name`` (relative to ``root``) and ``header``.
-    Only the distinct layouts come to the driver (a handful), never rows.
+    With ``listing`` only the files in its ``file_name`` (relative to ``root``) are kept.
+    A header of ``most_fields`` columns or more is an error.
     """
-    layouts = [
-        r["header"] for r in listing.select("header").distinct().collect()
-    ]
-    parts = []
-    for header in layouts:
-        files = listing.where(F.col("header") == header).select("file_name")
-        paths = [f"{root.rstrip('/')}/{r['file_name']}" for r in files.collect()]
-        if paths:
-            parts.append(read_landing_csv(spark, paths, header, multi_line, root=root))
-    if not parts:
-        return spark.createDataFrame([], ORDER_LINE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    reader = spark.read.options(**FIELD_OPTIONS).option("pathGlobFilter", pattern)
+    rows = bind_by_file_header(reader.schema(text_fields(most_fields)).csv(root), root)
+    if listing is not None:
+        wanted = listing.select(F.col("file_name").alias("landing_file"))
+        rows = rows.join(wanted, "landing_file", "left_semi")
+    return rows.drop("landing_file")
 
 
 def export_landing_csv(
@@ -201,7 +271,10 @@ def export_landing_csv(
 
 
 def read_inferred_export(
-    spark: SparkSession, path: str, required: Iterable[str] | None = REQUIRED_COLUMNS
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str] | None = REQUIRED_COLUMNS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a raw source export: names from its header, types inferred from its text.
 
@@ -210,12 +283,13 @@ def read_inferred_export(
     missing, every missing one is named in the error, before any row is
     read; extra columns are allowed.  Type inference costs one extra pass
     over the files; use it for exports, not for the landing feed, whose
-    schema is declared.
+    schema is declared.  ``multi_line`` allows line breaks inside quoted fields, but
+    then one task reads each file whole.
     """
     raw = (
         spark.read.options(**READ_OPTIONS)
         .option("inferSchema", "true")
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multi_line else "false")
         .csv(path)
     )
     names = normalized_names(raw.columns)
@@ -238,18 +312,27 @@ def landing_listing(spark: SparkSession, root: str, pattern: str = "*.csv") -> D
     """List a landing folder with Spark: file (relative to ``root``), when it
     was written, and its header line.
 
-    Each file is read whole as one text value and only its first line is
-    kept; landing files are small (a few hundred rows), so this costs one
-    pass over the folder, spread over the executors like any other read.
+    Files are read line by line, and only the first line of each leaves its task.
     Spark skips names starting with '_' or '.' (unfinished writes).
     """
-    files = (
+    lines = (
         spark.read.option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
-        .text(root, wholetext=True)
-    )
-    return files.select(
-        _relative_to(root, F.col("_metadata.file_path")).alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
-        F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "").alias("header"),
+        .text(root)
+        .where("_metadata.file_block_start = 0")
+        .select(
+            _relative_to(root, F.col("_metadata.file_path")).alias("file_name"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+            F.col("value").alias("header"),
+        )
     )
+
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            for file, start, _ in _file_runs(batch.column(0)):
+                if file != current:
+                    current = file
+                    yield batch.slice(start, 1)
+
+    return lines.mapInArrow(first_lines, lines.schema)

@@ -1,7 +1,7 @@
 import datetime as dt
+import os
 
-
-from salesmart.schema import ORDER_LINE_COLUMNS
+from salesmart.schema import DECLARED_HEADER, ORDER_LINE_COLUMNS
 from salesmart.sources.landing import WRITE_OPTIONS
 from salesmart.streaming import aggregates, ingest, merge
 from tests.rows import line, lines
@@ -28,6 +28,27 @@ def test_incremental_ingest_adds_each_file_once(spark, scratch):
     assert dict(total.dtypes)["order_date"] == "date"
 
 
+def test_incremental_ingest_reads_files_of_different_headers(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(f"{landing}/day1")
+    short = [n for n in DECLARED_HEADER if n not in ("batch_id", "arrival_time")]
+    moved = ["Row.ID", *reversed([f" {n} " for n in DECLARED_HEADER])]
+    values = {"Order.Date": "2012-02-29", "Sales": "2.5", "batch_id": "7", "City": '"a\nb, c"'}
+    for name, header in {"a.csv": DECLARED_HEADER, "day1/b.csv": short, "c.csv": moved, "old.csv": short}.items():
+        row = [name if n.strip() == "Order.ID" else values.get(n.strip(), "") for n in header]
+        with open(f"{landing}/{name}", "w", encoding="utf-8-sig" if name == "a.csv" else "utf-8") as file:
+            file.write(",".join(header) + "\n" + (",".join(row) + "\n") * 2)
+    with open(f"{landing}/clash.csv", "w") as file:
+        file.write("Order.ID,order_id\nx,y\n")
+    seen = spark.createDataFrame([("old.csv",)], "file_name string")
+    added = ingest.incremental_ingest(spark, landing, seen, f"{scratch}/bronze", f"{scratch}/cp")
+    got = sorted((r.file_name, r.order_id, r.sales, r.batch_id, r.city) for r in added.collect())
+    assert got == [
+        (name, name, 2.5, batch, "a\nb, c")
+        for name, batch in (("a.csv", 7), ("c.csv", 7), ("day1/b.csv", None)) for _ in range(2)
+    ]
+
+
 def test_daily_sales_survive_restarts(spark, scratch):
     landing, cp, out = f"{scratch}/landing", f"{scratch}/cp", f"{scratch}/out"
     _land(lines(spark, line(sales=1.0), line(sales=2.0, order_date="junk")), landing)
