@@ -5,9 +5,10 @@ sentences and ``least_words`` words is hashed, and equal runs are brought togeth
 all documents.  A run's first place (lowest document, then lowest position) stays; every
 sentence covered by a later place of a repeated run goes.
 
-Sentences end at ``.``, ``!``, ``?`` or a line break; long ones are cut at a comma or
-after 16 words, so that a passage holds several sentences wherever it begins.  Case and
-white space make no difference.
+Sentences end at ``.``, ``!``, ``?`` or a line break.  Long ones are also cut after the
+word with the lowest hash of every ``WITHIN`` neighbouring words (winnowing).  The words
+themselves thus choose the cuts, which fall alike wherever a passage begins, and no more
+than ``WITHIN`` words apart.  Case and white space make no difference.
 """
 
 from __future__ import annotations
@@ -22,18 +23,42 @@ from pyspark.sql import functions as F
 from salesmart.llm.parts import by_document, cut_parts, later_places
 from salesmart.llm.words import map_texts
 
+
+#: Among so many words in a row, at least one ends a sentence.
+WITHIN = 12
+
+
+def _cuts(words: list[str]) -> list[int]:
+    """Where to cut a sentence: after the last lowest hash of every ``WITHIN`` words."""
+    if len(words) < WITHIN:
+        return []
+    hashes = [xxhash.xxh3_64_intdigest(word.lower()) for word in words]
+    cuts, lowest = [], -1
+    for end in range(WITHIN, len(words) + 1):
+        before = lowest
+        if lowest < end - WITHIN:
+            part = hashes[end - WITHIN : end]
+            lowest = end - 1 - part[::-1].index(min(part))
+        elif hashes[end - 1] <= hashes[lowest]:
+            lowest = end - 1
+        if lowest != before:
+            cuts.append(lowest + 1)
+    return cuts
+
+
 def split_sentences(text: str) -> Iterator[list[str]]:
     """The words of each sentence, in order."""
     for line in text.splitlines():
-        words: list[str] = []
-        for word in line.split():
-            words.append(word)
-            mark = word[-1]
-            if mark in ".!?" or len(words) >= 16 or (mark == "," and len(words) >= 8):
-                yield words
-                words = []
-        if words:
-            yield words
+        words = line.split()
+        ends = [n for n, word in enumerate(words, 1) if word[-1] in ".!?"]
+        begin = 0
+        for end in [*ends, len(words)]:
+            sentence, at = words[begin:end], 0
+            for cut in [*_cuts(sentence), len(sentence)]:
+                if cut > at:
+                    yield sentence[at:cut]
+                    at = cut
+            begin = end
 
 
 def _runs(text: str, span: int, least_words: int) -> Iterator[tuple[int, int, int]]:
