@@ -8,6 +8,7 @@ ends (0); elements inside inherit it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 LABEL = "data-main"
 
@@ -17,6 +18,8 @@ ARTICLES = (
     "<div id='main-content'>", "<div class='article-body'>", "<section class='story'>",
     "<div class='entry-content'>", "<div class='post'>", "<article class='article'>",
 )
+#: Elements without a name around an article; with "", it stands directly in the body.
+PLAIN = ("", "<div>", "<div><div>")
 #: Elements around or inside an article that are not part of it.
 OTHERS = (
     "<nav>", "<nav class='breadcrumb'>", "<header>", "<header class='site-header'>", "<footer>",
@@ -81,3 +84,21 @@ def labelled_pages() -> Iterator[str]:
             after = _marked(more, 0, _other(n * m + 1))
             page = (extra if place == 0 else "") + body + (extra if place == 2 else "") + after
             yield f"<html><body>{page if n % 2 else f'<div>{page}</div>'}</body></html>"
+    yield from _plain_pages()
+
+
+def _plain_pages() -> Iterator[str]:
+    """Articles of any length that no named element holds, with other elements beside them.
+
+    All of the body is content there, but for the elements marked otherwise.
+    """
+    for n, (plain, size) in enumerate(product(PLAIN, (1, 1, 2, 3, 6))):
+        for m, other in enumerate(OTHERS):
+            blocks = _article(n + m)
+            first = 1 + (n + m) % 4
+            inside = "".join([blocks[0], *blocks[first : first + size]])
+            before = _marked(other, 0, _other(n + m)) if m % 4 else ""
+            more = OTHERS[(n * 7 + m * 3 + 1) % len(OTHERS)]
+            after = _marked(more, 0, _other(n * m + 1)) if (n + m) % 5 else ""
+            end = "</div>" * plain.count("<div>")
+            yield f"<html><body {LABEL}='1'>{before}{plain}{inside}{end}{after}</body></html>"
