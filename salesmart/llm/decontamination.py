@@ -247,30 +247,43 @@ def remove_leaks(
     """``documents`` with every found run cut out of ``text``; nothing else changes.
 
     A run is cut from its first to its last word.  All rows stay, also those
-    whose text is empty afterwards.
+    whose text is empty afterwards.  Every shard of items is searched in the whole text,
+    and the runs of all are cut at once.
     """
-    cleaned = documents
+    run = "array<struct<begin:long,end:long>>"
+    at, last = documents.columns.index(text), len(documents.columns)
+    found = documents.withColumn("_leaked_runs", F.array().cast(run))
+    schema = found.schema
     for shard, automaton in enumerate(
         _automata(benchmark, item_key, item_text, window, shard_words)
     ):
         sent = documents.sparkSession.sparkContext.broadcast(automaton)
-        at = documents.columns.index(text)
-
-        def cut(batch: pa.RecordBatch, sent=sent, at=at) -> pa.RecordBatch:
-            texts = batch.column(at)
-            changed = {
-                n: _cut(texts[n].as_py(), runs)
-                for n, (_, runs, _) in enumerate(_scan_texts(texts, sent.value)) if runs
-            }
-            if not changed:
-                return batch
-            new = [changed.get(n, t) for n, t in enumerate(texts.to_pylist())]
-            return batch.set_column(at, batch.schema.field(at), pa.array(new, texts.type))
+
+        def scan(batch: pa.RecordBatch, sent=sent) -> pa.RecordBatch:
+            runs = batch.column(last).to_pylist()
+            for n, (_, new, _) in enumerate(_scan_texts(batch.column(at), sent.value)):
+                if new:
+                    merged = _merged([*new, *((r["begin"], r["end"]) for r in runs[n])])
+                    runs[n] = [{"begin": a, "end": b} for a, b in merged]
+            kind = batch.schema.field(last)
+            return batch.set_column(last, kind, pa.array(runs, kind.type))
 
         if shard:
-            cleaned = stored(cleaned, "leaks")
-        cleaned = map_texts(cleaned, text, StructType(documents.schema.fields), cut)
-    return cleaned
+            found = stored(found, "leaks")
+        found = map_texts(found, text, schema, scan)
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts, kept = batch.column(at), batch.select(batch.schema.names[:last])
+        changed = {
+            n: _cut(texts[n].as_py(), [(r["begin"], r["end"]) for r in runs])
+            for n, runs in enumerate(batch.column(last).to_pylist()) if runs
+        }
+        if not changed:
+            return kept
+        new = [changed.get(n, t) for n, t in enumerate(texts.to_pylist())]
+        return kept.set_column(at, kept.schema.field(at), pa.array(new, texts.type))
+
+    return map_texts(found, text, StructType(documents.schema.fields), cut)
 
 
 def _cut(text: str, runs: list[tuple[int, int]]) -> str:
