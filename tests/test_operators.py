@@ -21,6 +21,25 @@ def test_global_numbers_match_a_plain_sort(spark):
     assert nums == list(range(1, 3001))
 
 
+def test_numbers_within_groups_do_not_depend_on_shuffle_reuse(spark):
+    rnd = random.Random(11)
+    data = [(rnd.choice([None, "", "a", "a", "a", "b"]), rnd.randint(0, 9), i) for i in range(4000)]
+    df = spark.createDataFrame(data, "k string, v int, id int").repartition(9)
+    order = [F.col("k").asc_nulls_first(), F.col("v"), F.col("id")]
+    want, seen = {}, {}
+    for k, v, i in sorted(data, key=lambda t: (t[0] is not None, t[0] or "", t[1], t[2])):
+        want[i] = seen[k] = seen.get(k, 0) + 1
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        grouped = number_rows(df, order, "n", num_partitions=6, within=["k"])
+        assert {r.id: r.n for r in grouped.collect()} == want
+        # Ties in the sort keys: any order, but every number once.
+        tied = number_rows(df.drop("id"), [F.col("v")], "n", num_partitions=6)
+        assert sorted(r.n for r in tied.collect()) == list(range(1, 4001))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_running_sum_matches_python(spark):
     data = [(i, float(i % 13)) for i in range(1000)]
     df = spark.createDataFrame(data, "id int, x double")
