@@ -16,6 +16,7 @@ from salesmart.llm import (
     decontamination,
     html_text,
     line_dedup,
+    merkle,
     near_dedup,
     packing,
     passage_dedup,
@@ -149,3 +150,21 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, tables_dir: s
     described = quality.with_statistics(documents.select("doc_id", "text"))
     model = quality.fit_quality(_labelled(described, spark, tables_dir))
     return quality.keep_good(documents, model, LEAST_QUALITY)
+
+
+def checked_manifest(documents: DataFrame) -> DataFrame:
+    """Every document's place in the manifest, and whether ``text_now`` still fits it.
+
+    ``text_now`` is the text as found today; one tree per language.
+    """
+    def digest(text: str) -> Column:
+        return merkle.leaf_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)])
+
+    rows = documents.select(
+        "doc_id", "lang", digest("text").alias("leaf"), digest("text_now").alias("leaf_now")
+    )
+    proved = merkle.prove(rows, key="doc_id", leaf="leaf", tree="lang")
+    return proved.withColumn("folded_root", merkle.folded_root(F.col("leaf_now"), F.col("proof"))).select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
