@@ -20,6 +20,7 @@ from salesmart.llm import (
     near_dedup,
     packing,
     passage_dedup,
+    periodic_runs,
     quality,
     top_k,
     url_filter,
@@ -168,3 +169,26 @@ def checked_manifest(documents: DataFrame) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the longest, and digests.
+
+    Of equally long runs the first counts, then the one with the least period.
+    """
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    lines = F.transform(
+        "runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    )
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"),
+        (-r["period"]).alias("shorter"), r.alias("run"),
+    )))
+    best = F.col("_best")
+    return found.withColumn("_best", longest["run"]).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        *[best[c].alias(c) for c in ("start", "length", "period")],
+        F.floor(1000 * best["length"] / best["period"]).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
