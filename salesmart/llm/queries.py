@@ -15,6 +15,7 @@ from salesmart.llm import (
     chat_format,
     decontamination,
     html_text,
+    language,
     line_dedup,
     merkle,
     near_dedup,
@@ -192,3 +193,13 @@ def run_digests(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from the documents that are not held out."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    known = language.learn(documents.where(~held_out))
+    return language.predict(documents.select("doc_id", "text"), known).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )

@@ -1,6 +1,7 @@
 """Periodic runs against a comparison of all periods, on texts made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 
@@ -47,7 +48,7 @@ def test_runs_match_all_periods():
 def test_repeats_collapse_to_one_period(spark):
     rnd = random.Random(9)
     texts = [" ".join(f"w{n}" for n in t) for t in made_up_texts(rnd)]
-    texts += [None, "", " \n\t ", "a\x0bb c  d", "é à " * 9, texts[1], "go on " * 30_000]
+    texts += [None, "", " \n\t ", "a\x0bb\u00a0c  d", "é à " * 9, texts[1], "go on " * 30_000]
     df = spark.createDataFrame(
         [(n, t, "x", 1) for n, t in enumerate(texts)], "id int, text string, runs string, start int"
     )
@@ -55,8 +56,7 @@ def test_repeats_collapse_to_one_period(spark):
     assert result.columns == ["id", "text", "start", "runs", "collapsed"]
     got = {r.id: r for r in result.collect()}
     for n, text in enumerate(texts[:-1]):
-        words = (text or "").replace("\x0b", " ").replace(" ", "\0").split()
-        words = [w.replace("\0", " ") for w in words]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         runs = all_runs(words)
         assert [(r.start, r.period, r.start + r.length) for r in got[n].runs] == runs
         gone = {at for a, p, b in runs for at in range(a + p, b)}
