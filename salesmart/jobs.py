@@ -399,7 +399,7 @@ def bronze_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.bronze_schema(spark, path)
 
 
-def _stored_dimensions(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def stored_dimensions(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {
         "dim_customer": read_table(spark, tables_dir, "known_customers"),
         "dim_product": read_table(spark, tables_dir, "known_products"),
@@ -414,7 +414,7 @@ def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     built = publish.build_star(
         lines,
         f"{new_work_dir(spark, 'star')}/gold",
-        stored=_stored_dimensions(spark, tables_dir),
+        stored=stored_dimensions(spark, tables_dir),
         as_of=AS_OF,
     )
     return built.counts
@@ -432,7 +432,7 @@ def publish_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     built = publish.build_star(
         lines,
         f"{new_work_dir(spark, 'star')}/gold",
-        stored=_stored_dimensions(spark, tables_dir),
+        stored=stored_dimensions(spark, tables_dir),
         as_of=AS_OF,
     )
     tables = {name: built.table(spark, name) for name in publish.GOLD_TABLES}
@@ -447,7 +447,7 @@ def end_to_end_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "landing_files"),
         new_work_dir(spark, "load"),
         _warehouse_with_ledger(spark, tables_dir),
-        stored=_stored_dimensions(spark, tables_dir),
+        stored=stored_dimensions(spark, tables_dir),
         as_of=AS_OF,
     )
 
@@ -478,7 +478,7 @@ def csv_batch_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _merged_star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The star as a build over these tables makes it, as lazy DataFrames."""
     lines = _lines(spark, tables_dir)
-    stored = _stored_dimensions(spark, tables_dir)
+    stored = stored_dimensions(spark, tables_dir)
     tables = {
         name: star.merge_dimension(stored[name], lines, dim, AS_OF)
         for name, dim in star.DIMENSIONS.items()
@@ -521,5 +521,5 @@ def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose stored dimension row disagrees with the attributes the lines give."""
     return star_queries.stored_attribute_drift(
-        _lines(spark, tables_dir), _stored_dimensions(spark, tables_dir)
+        _lines(spark, tables_dir), stored_dimensions(spark, tables_dir)
     )
