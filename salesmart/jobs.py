@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import rows as row_ops
-from salesmart.plans import approx, arrivals, bronze, identity, pipeline, publish, quality, reports, star, star_queries
+from salesmart.plans import (
+    approx, arrivals, bronze, cube, identity, pipeline, publish, quality, recommend, reports, star,
+    star_queries, trends,
+)
 from salesmart.session import new_work_dir
 from salesmart.sources import landing
 from salesmart.sources.lake import read_lake_table, schema_rows, write_lake_table
@@ -133,6 +136,26 @@ def customer_first_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.customer_first_orders(_lines(spark, tables_dir))
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's names and segments with the days they held."""
+    return trends.customer_history(_lines(spark, tables_dir))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subtotal over the time, place and product hierarchies."""
+    return cube.sales_cube(_lines(spark, tables_dir))
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales of 2015 per market and sub-category, from the four years before."""
+    return trends.sales_forecast(_lines(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every customer that they have not bought."""
+    return recommend.product_recommendations(_lines(spark, tables_dir), count=10)
+
+
 def category_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's share of its year's sales."""
     return reports.category_share_by_year(_lines(spark, tables_dir))
