@@ -443,7 +443,7 @@ def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return built.counts
 
 
-def _warehouse_with_ledger(spark: SparkSession, tables_dir: str) -> Warehouse:
+def warehouse_with_ledger(spark: SparkSession, tables_dir: str) -> Warehouse:
     warehouse = Warehouse("parquet", f"{new_work_dir(spark, 'warehouse')}")
     warehouse.seed_ledger(read_table(spark, tables_dir, "loaded_batches"))
     return warehouse
@@ -459,7 +459,7 @@ def publish_star(spark: SparkSession, tables_dir: str) -> DataFrame:
         as_of=AS_OF,
     )
     tables = {name: built.table(spark, name) for name in publish.GOLD_TABLES}
-    return publish.publish_star(spark, tables, _warehouse_with_ledger(spark, tables_dir))
+    return publish.publish_star(spark, tables, warehouse_with_ledger(spark, tables_dir))
 
 
 def end_to_end_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,7 +469,7 @@ def end_to_end_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         _lines(spark, tables_dir),
         read_table(spark, tables_dir, "landing_files"),
         new_work_dir(spark, "load"),
-        _warehouse_with_ledger(spark, tables_dir),
+        warehouse_with_ledger(spark, tables_dir),
         stored=stored_dimensions(spark, tables_dir),
         as_of=AS_OF,
     )
@@ -477,7 +477,7 @@ def end_to_end_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the fact rows of batches the warehouse has not loaded yet, and return them."""
-    warehouse = _warehouse_with_ledger(spark, tables_dir)
+    warehouse = warehouse_with_ledger(spark, tables_dir)
     fresh = publish.new_fact_batches(
         star.fact_sales(_lines(spark, tables_dir)), warehouse.ledger(spark)
     )

@@ -2,9 +2,8 @@
 
 Feeds drop comma-separated UTF-8 files with a header line.  Files may pad
 names with spaces, move columns, add unknown ones or lack some.  Spark's CSV
-reader binds fields by position, so a folder's files are read as rows of plain
-text fields, header lines included, and every task binds a file's rows by the header
-it has just read.  One plan serves any mix of layouts, batch or stream, and no
+reader binds fields by position, so a folder's files are read as whole records, header
+lines included, and every task binds a file's records by the header it has just read.  One plan serves any mix of layouts, batch or stream, and no
 list of files or headers reaches the driver.
 Quotes are doubled inside quoted fields (``escape='"'``), never
 backslash-escaped, so a name such as ``Rack, 12" deep`` stays one field.
@@ -12,10 +11,12 @@ backslash-escaped, so a name such as ``Rack, 12" deep`` stays one field.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.csv as pa_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -152,59 +153,72 @@ def read_landing_csv(
     return bind_by_name(raw, root=root)
 
 
-# With line breaks inside quotes allowed, Spark never splits a file, so its rows
-# follow its header in one task.
-FIELD_OPTIONS = READ_OPTIONS | {"header": "false", "multiLine": "true", "recursiveFileLookup": "true"}
-
-
-def text_fields(most: int) -> StructType:
-    """A schema of ``most`` text fields for rows whose header is not known yet.
-
-    Spark's reader spends time on every field a row lacks, so ``most`` should be little
-    more than the widest header.
-    """
-    return StructType([StructField(f"field_{n}", StringType()) for n in range(most)])
+# Spark hands over a record as it stands in the file when it has more fields than the
+# schema, which here is every record of two fields or more.  So Spark finds where records
+# end, also across quoted line breaks, and headers of any width can share a folder.
+RECORD_OPTIONS = READ_OPTIONS | {
+    "header": "false", "multiLine": "true", "recursiveFileLookup": "true",
+    "columnNameOfCorruptRecord": "record",
+}
+RECORD_SCHEMA = "field string, record string"
 
 
-def bind_by_file_header(fields: DataFrame, root: str) -> DataFrame:
-    """Bind rows read as :func:`text_fields` with ``FIELD_OPTIONS`` by their files' headers.
+def bind_by_file_header(records: DataFrame, root: str) -> DataFrame:
+    """Bind records read with ``RECORD_OPTIONS`` as ``RECORD_SCHEMA`` by their files' headers.
 
-    Returns the order-line columns and ``landing_file``, the file's path below ``root``,
-    which also fills ``file_name`` where the header has no such column.  Columns a header
-    lacks are NULL and unknown ones are dropped.  Files whose header names clash give no rows;
-    :func:`salesmart.plans.bronze.landing_validation` lists them.
+    Returns the order-line columns, ``landing_file`` (the file's path below ``root``, which
+    also fills ``file_name`` where the header has no such column), ``written_at`` and
+    ``header``.  Every file gives one row with its header line and nothing else, and its
+    data rows without ``header``.  Columns a header lacks are NULL and unknown ones are
+    dropped.  Files whose header names clash give their header only.
     """
     path = F.col("_metadata.file_path")
     file = F.coalesce(_relative_to(root, path), path).alias("landing_file")
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at")
+    # A record of one field is read as its value.
+    single = F.concat(F.lit('"'), F.replace("field", F.lit('"'), F.lit('""')), F.lit('"'))
+    record = F.coalesce("record", single, F.lit("")).alias("record")
     names = [field.name for field in ORDER_LINE_SCHEMA.fields]
+    texts = StructType(
+        [StructField(n, StringType()) for n in ("landing_file", "header", *names)]
+    ).add("written_at", "timestamp_ntz")
 
     def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, places = None, None
         for batch in batches:
             for file, start, stop in _file_runs(batch.column(0)):
+                written_at = batch.column(1)[start]
                 if file != current:
-                    header = [column[start].as_py() for column in batch.columns[1:]]
-                    current, places = file, _places(header, file)
+                    header = batch.column(2)[start].as_py()
+                    current, places = file, _places(header)
+                    yield _landed(texts, file, written_at, 1, {"header": pa.array([header])})
                     start += 1
                 if places is None or start == stop:
                     continue
-                rows = batch.slice(start, stop - start)
-                lacking = {"file_name": rows.column(0)}
-                empty = pa.nulls(len(rows), pa.string())
-                bound = [
-                    rows.column(places[name] + 1) if name in places else lacking.get(name, empty)
-                    for name in names
-                ]
-                yield pa.RecordBatch.from_arrays([rows.column(0), *bound], ["landing_file", *names])
-
-    texts = StructType([StructField(name, StringType()) for name in ["landing_file", *names]])
-    bound = fields.select(file, *fields.columns).mapInArrow(bind, texts)
+                for fields in _split_fields(batch.column(2)[start:stop].to_pylist()):
+                    found = {n: fields[at] for n, at in places.items() if at < len(fields) and n in names}
+                    if "file_name" not in places:
+                        found["file_name"] = pa.repeat(pa.scalar(file), len(fields[0]))
+                    yield _landed(texts, file, written_at, len(fields[0]), found)
+
+    bound = records.select(file, written, record).mapInArrow(bind, texts)
     return bound.select(
-        "landing_file",
+        "landing_file", "written_at", "header",
         *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in ORDER_LINE_SCHEMA.fields],
     )
 
 
+def _landed(
+    schema: StructType, file: str, written_at: pa.Scalar, count: int, columns: dict[str, pa.Array]
+) -> pa.RecordBatch:
+    """``count`` rows of one file; columns not given are NULL."""
+    given = columns | {
+        "landing_file": pa.repeat(pa.scalar(file), count), "written_at": pa.repeat(written_at, count)
+    }
+    empty = pa.nulls(count, pa.string())
+    return pa.RecordBatch.from_arrays([given.get(n, empty) for n in schema.names], schema.names)
+
+
 def _file_runs(files: pa.Array) -> Iterator[tuple[str, int, int]]:
     """(file, first row, row after the last) of each run of rows from one file."""
     runs, start = pc.run_end_encode(files), 0
@@ -213,36 +227,74 @@ def _file_runs(files: pa.Array) -> Iterator[tuple[str, int, int]]:
         start = stop
 
 
-def _places(header: list[str | None], file: str) -> dict[str, int] | None:
+def _places(header: str) -> dict[str, int] | None:
     """Where each column stands in a file's rows; None when header names clash."""
-    if header[-1] is not None:
-        raise HeaderError(f"{file} has {len(header)} columns or more; raise most_fields")
-    while header and header[-1] is None:
-        header.pop()
     try:
-        return {name: n for n, name in enumerate(normalized_names(h or "" for h in header))}
+        return {name: n for n, name in enumerate(normalized_names(next(csv.reader([header]))))}
     except HeaderError:
         return None
 
 
-def read_landing_folder(
-    spark: SparkSession,
-    root: str,
-    listing: DataFrame | None = None,
-    pattern: str = "*.csv",
-    most_fields: int = 32,
-) -> DataFrame:
-    """Read a landing folder's files, each bound by its own header.
+def _split_fields(records: list[str]) -> Iterator[list[pa.Array]]:
+    """The columns of ``records``, for each number of fields that occurs among them.
 
-    With ``listing`` only the files in its ``file_name`` (relative to ``root``) are kept.
-    A header of ``most_fields`` columns or more is an error.
+    An unquoted empty field is NULL, a quoted one empty text.
     """
-    reader = spark.read.options(**FIELD_OPTIONS).option("pathGlobFilter", pattern)
-    rows = bind_by_file_header(reader.schema(text_fields(most_fields)).csv(root), root)
+    while records:
+        width = len(next(csv.reader([records[0]])))
+        others: list[str] = []
+
+        def put_aside(row: pa_csv.InvalidRow) -> str:
+            others.append(row.text)
+            return "skip"
+
+        names = [str(n) for n in range(width)]
+        table = pa_csv.read_csv(
+            pa.BufferReader("\n".join(records).encode()),
+            pa_csv.ReadOptions(column_names=names, use_threads=False, block_size=1 << 30),
+            pa_csv.ParseOptions(
+                newlines_in_values=True, ignore_empty_lines=False, invalid_row_handler=put_aside
+            ),
+            pa_csv.ConvertOptions(
+                column_types=dict.fromkeys(names, pa.string()), null_values=[""],
+                strings_can_be_null=True, quoted_strings_can_be_null=False,
+            ),
+        )
+        if len(table):
+            yield [pa.concat_arrays(column.chunks) for column in table.columns]
+        records = others
+
+
+def scan_landing_folder(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """A landing folder's headers and rows in one pass (see :func:`bind_by_file_header`)."""
+    reader = spark.read.options(**RECORD_OPTIONS).option("pathGlobFilter", pattern)
+    return bind_by_file_header(reader.schema(RECORD_SCHEMA).csv(root), root)
+
+
+def scanned_listing(scan: DataFrame) -> DataFrame:
+    """The files of a scanned folder: file_name (below the root), written_at and header."""
+    return scan.where(F.col("header").isNotNull()).select(
+        F.col("landing_file").alias("file_name"), "written_at", "header"
+    )
+
+
+def scanned_rows(scan: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """The order lines of a scanned folder, with ``listing`` only those of its files."""
+    rows = scan.where(F.col("header").isNull())
     if listing is not None:
         wanted = listing.select(F.col("file_name").alias("landing_file"))
         rows = rows.join(wanted, "landing_file", "left_semi")
-    return rows.drop("landing_file")
+    return rows.select(*[f.name for f in ORDER_LINE_SCHEMA.fields])
+
+
+def read_landing_folder(
+    spark: SparkSession, root: str, listing: DataFrame | None = None, pattern: str = "*.csv"
+) -> DataFrame:
+    """Read a landing folder's files, each bound by its own header of any width.
+
+    With ``listing`` only the files in its ``file_name`` (relative to ``root``) are kept.
+    """
+    return scanned_rows(scan_landing_folder(spark, root, pattern), listing)
 
 
 def export_landing_csv(
@@ -274,7 +326,7 @@ def read_inferred_export(
     spark: SparkSession,
     path: str,
     required: Iterable[str] | None = REQUIRED_COLUMNS,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a raw source export: names from its header, types inferred from its text.
 
@@ -283,8 +335,8 @@ def read_inferred_export(
     missing, every missing one is named in the error, before any row is
     read; extra columns are allowed.  Type inference costs one extra pass
     over the files; use it for exports, not for the landing feed, whose
-    schema is declared.  ``multi_line`` allows line breaks inside quoted fields, but
-    then one task reads each file whole.
+    schema is declared.  One task reads each file whole, as line breaks may stand inside
+    quotes; for exports known to have none, ``multi_line=False`` splits large files.
     """
     raw = (
         spark.read.options(**READ_OPTIONS)
@@ -299,11 +351,13 @@ def read_inferred_export(
     return raw.toDF(*names)
 
 
-def _relative_to(root: str, path: F.Column) -> F.Column:
-    """The part of a file URI below ``root`` (which may carry a scheme or not)."""
+def _relative_to(root: str, uri: F.Column) -> F.Column:
+    """The part of a file URI below ``root`` (which may carry a scheme or not), decoded."""
     tail = root.rstrip("/").split("://", 1)[-1]
     if tail.startswith("file:"):
         tail = tail[len("file:"):]
+    # URIs keep a plus sign as it is, where form data would mean a space.
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     start = F.locate(tail + "/", path) + F.lit(len(tail) + 1)
     return F.when(F.locate(tail + "/", path) > 0, F.substring(path, start, F.lit(1 << 30)))
 
