@@ -27,14 +27,20 @@ from salesmart.llm.labelled_pages import LABEL, labelled_pages
 from salesmart.llm.words import map_texts
 
 #: Elements whose text is never shown.
-_HIDDEN = frozenset("head script style noscript template svg math object iframe title".split())
+_HIDDEN = frozenset(
+    "head script style noscript template svg object iframe title annotation annotation-xml".split()
+)
+#: What may stand in a head; anything else ends it, as its end tag may be left out.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-#: Elements that run inside a line of text.
+#: Elements that run inside a line of text, those of formulas included.
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle mpadded msub msup "
+    "msubsup munder mover munderover mtable mtr mtd".split()
 )
 #: A new block closes an open paragraph; items and cells close their like.
 _CLOSES = {
@@ -46,6 +52,11 @@ _NAME = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
+def _with_parts(name: str) -> list[str]:
+    """A class word, and how it begins and ends, which words such as navbar and nav share."""
+    return [name, f"{name[:3]}~", f"{name[:4]}~", f"{name[-4:]}~"]
+
+
 @dataclass
 class Page:
     """The block tree of a page: parallel lists per node, parents before children."""
@@ -74,7 +85,7 @@ class _Reader(HTMLParser):
         names, label = [f"<{tag}>"], None
         for name, value in attributes:
             if name in ("class", "id", "role", "aria-label"):
-                names += _NAME.findall((value or "").lower())
+                names += [x for name in _NAME.findall((value or "").lower()) for x in _with_parts(name)]
             elif name == LABEL:
                 label = int(value == "1")
         page.features.append(sorted(set(names)))
@@ -93,11 +104,11 @@ class _Reader(HTMLParser):
             self.run = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.hidden and self.hidden[-1] == "head" and tag not in _IN_HEAD and tag != "head":
+            self.hidden.clear()
         if self.hidden:
             if tag == self.hidden[-1] and tag not in _VOID:
                 self.hidden.append(tag)
-            elif self.hidden[-1] == "head" and tag == "body":
-                self.hidden.clear()
             return
         if tag in _HIDDEN:
             self.hidden.append(tag)
