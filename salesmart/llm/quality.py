@@ -10,6 +10,7 @@ posterior of the good class, from the two Mahalanobis log densities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,46 +103,107 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
 
 
+#: Weights of the pooled covariance to choose from, and parts to choose with.
+POOLINGS = (0.1, 0.3, 0.6)
+FOLDS = 5
+
+
+@dataclass
+class Sums:
+    """What a model is fitted from, per class: count, sums and sums of products."""
+
+    counts: np.ndarray
+    totals: np.ndarray
+    products: np.ndarray
+
+    def __sub__(self, part: Sums) -> Sums:
+        return Sums(
+            self.counts - part.counts, self.totals - part.totals, self.products - part.products
+        )
+
+    def fit(self, pooling: float, rounding: float) -> QualityModel:
+        """The model whose class covariances lean towards the pooled one and towards a sphere."""
+        if self.counts.min() == 0:
+            whole = self.counts.sum()
+            priors = self.counts / whole if whole else np.array([0.0, 0.5])
+            return QualityModel(priors, self.totals, self.products)
+        means = self.totals / self.counts[:, None]
+        outer = means[:, :, None] * means[:, None, :]
+        scatters = self.products - self.counts[:, None, None] * outer
+        pooled = scatters.sum(axis=0) / self.counts.sum()
+        whiteners = []
+        for scatter, count in zip(scatters, self.counts):
+            covariance = (1 - pooling) * scatter / count + pooling * pooled
+            sphere = np.eye(len(pooled)) * (np.trace(covariance) / len(pooled) + 1e-6)
+            factor = np.linalg.cholesky((1 - rounding) * covariance + rounding * sphere)
+            whiteners.append(np.linalg.inv(factor))
+        return QualityModel(self.counts / self.counts.sum(), means, np.array(whiteners))
+
+
 def fit_quality(
-    examples: DataFrame, label: str = "quality", pooling: float = 0.3, rounding: float = 0.02
+    examples: DataFrame, label: str = "quality", pooling: float | None = None, rounding: float = 0.02
 ) -> QualityModel:
     """Learn from rows of ``statistics`` with a ``label`` of 0 (bad) or 1 (good).
 
     ``pooling`` is the weight of the pooled covariance in each class's, and
-    ``rounding`` that of a sphere of the same average variance.  Other labels are
+    ``rounding`` that of a sphere of the same average variance.  Without ``pooling``, the one of
+    ``POOLINGS`` is taken that predicts best what it was not fitted to: each of ``FOLDS``
+    parts of the examples is scored by a model of the others.  Other labels are
     ignored.  With a class missing, every score is the share of good examples,
     or 0.5 without any.
     """
+    rows = examples.where(F.col(label).isin(0, 1)).select(
+        "statistics", F.col(label).cast("int").alias("class"),
+        F.pmod(F.xxhash64("statistics"), F.lit(FOLDS)).cast("int").alias("fold"),
+    )
+    parts = _fold_sums(rows)
+    whole = Sums(*[sum(getattr(p, f) for p in parts) for f in ("counts", "totals", "products")])
+    if pooling is None:
+        models = [[(whole - part).fit(weight, rounding) for part in parts] for weight in POOLINGS]
+        pooling = POOLINGS[int(np.argmin(_losses(rows, models)))] if whole.counts.min() else POOLINGS[0]
+    return whole.fit(pooling, rounding)
+
+
+def _fold_sums(rows: DataFrame) -> list[Sums]:
+    """The sums of every fold; Spark adds them up, at most one row per fold and class."""
     size = len(STATISTICS)
     upper = [(i, j) for i in range(size) for j in range(i, size)]
     value = F.col("statistics")
-    rows = (
-        examples.where(F.col(label).isin(0, 1))
-        .groupBy(F.col(label).cast("int").alias("class"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.array(*[F.sum(value[i]) for i in range(size)]).alias("sums"),
-            F.array(*[F.sum(value[i] * value[j]) for i, j in upper]).alias("products"),
-        )
-        .collect()
+    parts = [Sums(np.zeros(2), np.zeros((2, size)), np.zeros((2, size, size))) for _ in range(FOLDS)]
+    summed = rows.groupBy("fold", "class").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.sum(value[i]) for i in range(size)]).alias("totals"),
+        F.array(*[F.sum(value[i] * value[j]) for i, j in upper]).alias("products"),
     )
-    counts, means, scatters = np.zeros(2), np.zeros((2, size)), np.zeros((2, size, size))
-    for row in rows:
-        k = row["class"]
-        counts[k], means[k] = row["n"], np.array(row["sums"]) / row["n"]
+    for row in summed.collect():
+        part, k = parts[row["fold"]], row["class"]
+        part.counts[k], part.totals[k] = row["n"], row["totals"]
         for (i, j), total in zip(upper, row["products"]):
-            scatters[k, i, j] = scatters[k, j, i] = total - row["n"] * means[k, i] * means[k, j]
-    if counts.min() == 0:
-        priors = counts / counts.sum() if counts.sum() else np.array([0.0, 0.5])
-        return QualityModel(priors, means, scatters)
-    pooled = scatters.sum(axis=0) / counts.sum()
-    whiteners = []
-    for k in (0, 1):
-        covariance = (1 - pooling) * scatters[k] / counts[k] + pooling * pooled
-        sphere = np.eye(size) * (np.trace(covariance) / size + 1e-6)
-        factor = np.linalg.cholesky((1 - rounding) * covariance + rounding * sphere)
-        whiteners.append(np.linalg.inv(factor))
-    return QualityModel(counts / counts.sum(), means, np.array(whiteners))
+            part.products[k, i, j] = part.products[k, j, i] = total
+    return parts
+
+
+def _losses(rows: DataFrame, models: list[list[QualityModel]]) -> np.ndarray:
+    """The log loss of each row of ``models``, where fold n is scored by its n-th model."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses = np.zeros(len(models))
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy().reshape(-1, len(STATISTICS))
+            good, folds = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            for fold in np.unique(folds):
+                here = folds == fold
+                for n, by_fold in enumerate(models):
+                    scores = by_fold[fold].score(values[here])
+                    right = np.where(good[here] == 1, scores, 1 - scores)
+                    losses[n] -= np.log(np.maximum(right, 1e-12)).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(models))), pa.array(losses)], ["n", "loss"])
+
+    total = rows.mapInArrow(score, "n long, loss double").groupBy("n").agg(F.sum("loss").alias("loss"))
+    losses = np.zeros(len(models))
+    for row in total.collect():
+        losses[row["n"]] = row["loss"]
+    return losses
 
 
 def score_statistics(described: DataFrame, model: QualityModel) -> DataFrame:

@@ -104,9 +104,11 @@ def _held_out(key: str = "doc_id") -> Column:
 def _labelled(described: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics and quality of the labelled documents that may be learned from."""
     labels = _table(spark, tables_dir, "labels").select(F.col("doc_id").alias("_id"), "quality")
-    return described.where(~_held_out()).join(
+    examples = described.where(~_held_out()).join(
         labels.distinct(), F.col("doc_id") == F.col("_id")
     ).select("statistics", "quality")
+    # Read twice: once to fit models, once to choose among them.
+    return stored(examples, "examples")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
