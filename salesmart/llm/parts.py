@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -13,15 +13,13 @@ from salesmart.llm.words import map_texts
 
 
 def later_places(places: DataFrame, group: str, key: str = "doc", part: str = "part") -> DataFrame:
-    """The (key, part) places of every group but its first, by key, then part.
+    """The places of every group but its first, by ``key``, then ``part``.
 
-    The first place is an aggregate, so a group with a third of all places is never
-    gathered; groups with one place drop out before the join back.
+    One shuffle deals the places by group and sorts them.  Their rank then needs only the
+    place before, so a group of any size passes its task row by row and is never held.
     """
-    here = F.struct(F.col(key), F.col(part))
-    first = places.groupBy(group).agg(F.min(here).alias("_first"), F.max(here).alias("_last"))
-    repeated = first.where("_first != _last").select(group, "_first")
-    return places.join(repeated, group).where(here > F.col("_first")).drop(group, "_first")
+    in_order = Window.partitionBy(group).orderBy(key, part)
+    return places.withColumn("_rank", F.rank().over(in_order)).where("_rank > 1").drop(group, "_rank")
 
 
 def cut_parts(
