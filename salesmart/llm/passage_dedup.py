@@ -5,7 +5,8 @@ sentences and ``least_words`` words is hashed, and equal runs are brought togeth
 all documents.  A run's first place (lowest document, then lowest position) stays; every
 sentence covered by a later place of a repeated run goes.
 
-Sentences end at ``.``, ``!``, ``?`` or a line break.  Long ones are also cut after the
+In scripts written without spaces (Chinese, Japanese, Thai and their neighbours) every
+character counts as a word.  Sentences end at ``.``, ``!``, ``?``, their wide forms or a line break.  Long ones are also cut after the
 word with the lowest hash of every ``WITHIN`` neighbouring words (winnowing).  The words
 themselves thus choose the cuts, which fall alike wherever a passage begins, and no more
 than ``WITHIN`` words apart.  Case and white space make no difference.
@@ -13,6 +14,7 @@ than ``WITHIN`` words apart.  Case and white space make no difference.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +28,17 @@ from salesmart.llm.words import map_texts
 
 #: Among so many words in a row, at least one ends a sentence.
 WITHIN = 12
+_ENDS = ".!?。！？"
+#: Thai to Burmese, Khmer, and East Asian punctuation, kana and characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01-\uff0f\uff1f"
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_MIXED_WORDS = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+
+
+def _words(line: str) -> list[str]:
+    if line.isascii() or not _ANY_UNSPACED.search(line):
+        return line.split()
+    return _MIXED_WORDS.findall(line)
 
 
 def _cuts(words: list[str]) -> list[int]:
@@ -49,8 +62,8 @@ def _cuts(words: list[str]) -> list[int]:
 def split_sentences(text: str) -> Iterator[list[str]]:
     """The words of each sentence, in order."""
     for line in text.splitlines():
-        words = line.split()
-        ends = [n for n, word in enumerate(words, 1) if word[-1] in ".!?"]
+        words = _words(line)
+        ends = [n for n, word in enumerate(words, 1) if word[-1] in _ENDS]
         begin = 0
         for end in [*ends, len(words)]:
             sentence, at = words[begin:end], 0
