@@ -66,9 +66,12 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> list[L
         F.col(lang).cast("string").alias("lang"), rank.alias("rank"),
         F.substring(F.col(text), begin, F.lit(SHARE)).alias("text"),
     )
-    order = Window.partitionBy("lang").orderBy("rank", "text")
-    chosen = stretches.distinct().withColumn("n", F.row_number().over(order))
-    built = chosen.where(F.col("n") <= DOCUMENTS).groupBy("lang").applyInArrow(
+    # First the lowest of every part of a language, then of all: no task sorts a whole language.
+    chosen = stretches.distinct().withColumn("part", F.pmod("rank", F.lit(64)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("rank", "text")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= DOCUMENTS)
+    built = chosen.groupBy("lang").applyInArrow(
         _build, f"lang string, learned long, {', '.join(f'{a} binary' for a in _ARRAYS)}"
     )
     return sorted(
