@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import (
@@ -115,6 +115,8 @@ class Dimension:
     stored_order: Sequence[str] = ()
     # Attributes reduced by "lowest non-NULL value" each, rather than as a tuple.
     per_column_min: bool = False
+    # A derived key that must tell new members from all others.
+    surrogate: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -159,6 +161,7 @@ LOCATION = Dimension(
     derived=lambda as_of: [surrogate_key("city", "state", "country").alias("location_key")],
     stored_order=["region", "location_key"],
     per_column_min=True,
+    surrogate="location_key",
 )
 
 DIMENSIONS = {d.name: d for d in (CUSTOMER, PRODUCT, ORDER, LOCATION)}
@@ -223,14 +226,31 @@ def merge_dimension(
     One row per key of either side; a stored key keeps its stored row, a new
     key gets the row :func:`build_dimension` makes; nothing is deleted.
     Keys compare exactly, NULL equal to NULL.  Merging the same lines again
-    changes nothing.  ``stored=None`` means a first load.
+    changes nothing.  A new location whose hashed key is in use stops the job.  ``stored=None`` means a first load.
     """
-    incoming = build_dimension(lines, dim, as_of)
     if stored is None:
-        return incoming
+        return build_dimension(lines, dim, as_of)
     kept = settle_stored(stored.select(*dim.columns), dim)
-    added = null_safe_anti_join(incoming, kept.select(*dim.keys), dim.keys)
-    return kept.unionByName(added)
+    return kept.unionByName(new_members(kept, lines, dim, as_of))
+
+
+def new_members(
+    stored: DataFrame, lines: DataFrame, dim: Dimension, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """The members that these lines have and ``stored`` lacks."""
+    incoming = build_dimension(lines, dim, as_of)
+    added = null_safe_anti_join(incoming, stored.select(*dim.keys), dim.keys)
+    return _with_free_keys(added, stored, dim.surrogate) if dim.surrogate else added
+
+
+def _with_free_keys(added: DataFrame, kept: DataFrame, key: str) -> DataFrame:
+    """``added``, which fails to be read if a key of it is stored or occurs twice."""
+    taken = kept.select(F.col(key).alias("_taken")).distinct()
+    again = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
+    clash = F.raise_error(F.concat(F.lit(f"two members share the {key} "), F.col(key).cast("string")))
+    checked = added.join(taken, added[key] == taken["_taken"], "left").withColumn("_again", again)
+    free = F.when(F.col("_taken").isNotNull() | F.col("_again"), clash.cast("long")).otherwise(F.col(key))
+    return checked.withColumn(key, free).select(*added.columns)
 
 
 def merge_customers(stored, lines, as_of=None) -> DataFrame:

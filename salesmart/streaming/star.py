@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.rows import null_safe_anti_join
 from salesmart.plans import star
 from salesmart.plans.bronze import to_bronze
 from salesmart.sources.commits import CommittedTables
@@ -83,10 +82,11 @@ def _additions(
 ) -> dict[str, DataFrame]:
     added = {}
     for name, dim in star.DIMENSIONS.items():
-        members, stored = star.build_dimension(lines, dim, as_of), store.read(name)
-        if stored is not None:
-            members = null_safe_anti_join(members, stored.select(*dim.keys), dim.keys)
-        added[name] = members
+        stored = store.read(name)
+        if stored is None:
+            added[name] = star.build_dimension(lines, dim, as_of)
+        else:
+            added[name] = star.new_members(stored, lines, dim, as_of)
     return added | {FACT: star.fact_sales(lines), FILES: lines.select("file_name").distinct()}
 
 

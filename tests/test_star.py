@@ -129,3 +129,12 @@ def test_calendar_grows_to_cover_the_data(spark, scratch):
     assert cal.where("date_key = 20090601").count() == 1
     again = publish.build_star(df, f"{scratch}/grown", as_of="2025-01-01", grow_calendar=True)
     assert again.table(spark, "dim_date").count() == cal.count()
+
+
+def test_new_location_with_a_key_in_use_stops_the_merge(spark):
+    new = star.dim_location(lines(spark, line(city="Bonn"))).first().location_key
+    stored = star.dim_location(lines(spark, line(city="Lyon")))
+    used = stored.withColumn("location_key", F.lit(new))
+    assert star.merge_locations(stored, lines(spark, line(city="Bonn"))).count() == 2
+    with pytest.raises(Exception, match="two members share the location_key"):
+        star.merge_locations(used, lines(spark, line(city="Bonn"))).collect()
