@@ -529,6 +529,15 @@ def star_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star_queries.star_integrity(tables.pop("fact_sales"), tables)
 
 
+def sales_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact joined with all five dimensions, written as one flat table and read back."""
+    tables = _merged_star(spark, tables_dir)
+    tables["dim_date"] = star.dim_date(spark)
+    path = f"{new_work_dir(spark, 'wide')}/sales_wide"
+    write_lake_table(star_queries.sales_wide_table(tables.pop("fact_sales"), tables), path)
+    return read_lake_table(spark, path)
+
+
 def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing rows kept out of bronze, each with the first reason that applies."""
     work = new_work_dir(spark, "triage")

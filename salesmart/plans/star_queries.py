@@ -134,3 +134,34 @@ def stored_attribute_drift(
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+#: What the wide table takes from each dimension.
+WIDE_ATTRIBUTES = {
+    "dim_date": ["year", "quarter", "month", "is_weekend"],
+    "dim_customer": ["customer_name", "segment"],
+    "dim_product": ["product_name", "category", "sub_category"],
+    "dim_order": ["order_priority", "ship_mode"],
+    "dim_location": ["region"],
+}
+WIDE_COLUMNS = [
+    "order_id", "order_priority", "ship_mode", "customer_id", "customer_name", "segment",
+    "product_id", "product_name", "category", "sub_category", "city", "state", "country", "region",
+    "date_key", "year", "quarter", "month", "is_weekend", "sales_amount", "quantity",
+    "profit_amount", "discount_rate", "shipping_cost",
+]
+
+
+def sales_wide_table(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every fact row with the attributes of its five dimension members, for reporting tools.
+
+    A dimension has one row per key, NULL included, so no line is lost or repeated.  A line
+    outside the calendar has no date attributes.  Spark broadcasts dimensions it
+    measures as small and splits the tasks of hot keys of the others.
+    """
+    wide = fact
+    for name, attributes in WIDE_ATTRIBUTES.items():
+        keys = STAR_KEYS[name]
+        members = _dim(dims[name], keys, attributes)
+        wide = wide.join(members, _null_safe(wide, members, keys), "left")
+    return wide.select(*WIDE_COLUMNS)
