@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -48,6 +51,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have queries run inside remove their shuffle files as soon as they end.
+
+    Otherwise the files stay until Spark's driver happens to collect garbage, and a job
+    of many steps holds the shuffles of all of them at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the work root and return it read back.
 
@@ -55,7 +76,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     can reach, so an executor lost meanwhile costs nothing computed before.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
