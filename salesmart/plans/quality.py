@@ -32,27 +32,36 @@ DIMENSION_ATTRIBUTES = {
 }
 
 
+#: Rows of the bitmap that tells which lines may occur more than once, 64 bits each.
+BITMAP_ROWS = 1 << 19
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Rows that occur more than once, identical in every column, with their count.
 
     Grouping whole rows would shuffle the full table, although most rows
     occur once.  First a 96-bit hash of each row (a 64-bit and a 32-bit
-    hash) is counted, which shuffles twelve bytes per row; rows whose hash
-    occurs more than once are the only candidates.  They are then grouped
-    by every column (NULL equal to NULL), so a hash collision can add a
-    candidate but never a wrong result.
+    hash) is counted, which shuffles twelve bytes per row.  Hashes that occur
+    more than once are marked in a bitmap of fixed size, small enough for every task.
+    Only rows with a marked bit are then grouped by every column (NULL equal to NULL), so
+    a shared bit can add a candidate but never a wrong result.
     """
     cols = lines.columns
     h1, h2 = row_hashes(*cols)
+    place = F.pmod("_h1", F.lit(BITMAP_ROWS))
+    bit = F.expr("shiftleft(1L, cast(pmod(_h2, 64) as int))")
     hashed = lines.withColumn("_h1", h1).withColumn("_h2", h2)
-    repeated = (
+    marked = (
         hashed.groupBy("_h1", "_h2")
         .agg(F.count(_one()).alias("_n"))
         .where(F.col("_n") > 1)
-        .select("_h1", "_h2")
+        .groupBy(place.alias("_place"))
+        .agg(F.bit_or(bit).alias("_bits"))
     )
     return (
-        hashed.join(repeated, ["_h1", "_h2"], "left_semi")
+        hashed.withColumn("_bit", bit)
+        .join(F.broadcast(marked), place == F.col("_place"))
+        .where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0)
         .groupBy(*cols)
         .agg(F.count(_one()).alias("occurrences"))
         .where(F.col("occurrences") > 1)

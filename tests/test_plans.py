@@ -44,3 +44,18 @@ def test_flagship_reads_four_columns_and_aggregates_partially(spark, sf0001, cap
 def test_duplicate_search_shuffles_hashes_first(spark, sf0001, capsys):
     plan = _plan(jobs.duplicate_lines(spark, sf0001), capsys)
     assert "Exchange hashpartitioning(_h1" in plan
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_rows_that_occur_once_are_never_moved(spark, sf001, large_tables):
+    plan = jobs.duplicate_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
