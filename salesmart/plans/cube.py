@@ -13,6 +13,9 @@ HIERARCHIES = {
     "product_depth": ("category", "sub_category"),
 }
 
+#: Lines whose subtotals one task holds at a time; more lines than this per task add tasks.
+LINES_PER_TASK = 100_000
+
 
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Lines, sales and distinct customers for all 27 combinations of hierarchy depths.
@@ -21,8 +24,13 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     subtotal, told from a NULL value by the depth.  Lines are first reduced to one row
     per customer and finest group.  The hierarchies are then rolled up one after another,
     and the rows are reduced again each time, so a line is never copied 27 times.  As a
-    customer has one row in each group, counting rows counts customers, exactly.
+    customer has one row in each group, counting rows counts customers, exactly.  All rows
+    of a customer are dealt to one task first, so only finished subtotals move after that.
     """
+    tasks = max(
+        int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")),
+        lines.count() // LINES_PER_TASK + 1,
+    )
     day = order_date("order_date")
     columns = [c for pair in HIERARCHIES.values() for c in pair]
     rows = (
@@ -31,6 +39,7 @@ def sales_cube(lines: DataFrame) -> DataFrame:
         .withColumn("quarter", F.quarter("_day"))
         .groupBy(*columns, "customer_id")
         .agg(F.count(F.lit(1)).alias("line_count"), F.sum("sales").alias("sales"))
+        .repartition(tasks, "customer_id")
     )
     totals = [F.sum("line_count").alias("line_count"), F.sum("sales").alias("sales")]
     depths: list[str] = []

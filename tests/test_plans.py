@@ -46,6 +46,16 @@ def test_duplicate_search_shuffles_hashes_first(spark, sf0001, capsys):
     assert "Exchange hashpartitioning(_h1" in plan
 
 
+def exchanges(frame) -> int:
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning" in line for line in plan.splitlines())
+
+
+def test_the_cube_moves_customers_only_twice(spark, sf001):
+    """Once per finest group and once to bring a customer's rows together; then only subtotals move."""
+    assert exchanges(jobs.sales_cube(spark, sf001)) == 3
+
+
 @pytest.fixture
 def large_tables(spark):
     """Plans as for tables too large to broadcast."""
