@@ -136,13 +136,14 @@ def stored_attribute_drift(
     return reduce(DataFrame.unionByName, parts)
 
 
-#: What the wide table takes from each dimension.
+#: What the wide table takes from each dimension.  Joined in this order: those with many
+#: members and short attributes first, so that lines are still narrow when they move.
 WIDE_ATTRIBUTES = {
-    "dim_date": ["year", "quarter", "month", "is_weekend"],
+    "dim_order": ["order_priority", "ship_mode"],
     "dim_customer": ["customer_name", "segment"],
     "dim_product": ["product_name", "category", "sub_category"],
-    "dim_order": ["order_priority", "ship_mode"],
     "dim_location": ["region"],
+    "dim_date": ["year", "quarter", "month", "is_weekend"],
 }
 WIDE_COLUMNS = [
     "order_id", "order_priority", "ship_mode", "customer_id", "customer_name", "segment",

@@ -3,6 +3,7 @@
 import pytest
 
 from salesmart import jobs
+from salesmart.plans import star_queries
 
 # Jobs that only read: their plans can be inspected without running them.
 READ_ONLY = [
@@ -69,3 +70,9 @@ def large_tables(spark):
 def test_rows_that_occur_once_are_never_moved(spark, sf001, large_tables):
     plan = jobs.duplicate_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_wide_table_joins_long_attributes_late():
+    """Lines are moved for every large dimension, so texts join after the short codes."""
+    order = list(star_queries.WIDE_ATTRIBUTES)
+    assert order.index("dim_order") < order.index("dim_customer") < order.index("dim_product")
