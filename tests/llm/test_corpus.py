@@ -304,3 +304,9 @@ def test_empty_tables_give_empty_results(spark):
     for drop in (near_dedup.drop_near_duplicates, line_dedup.drop_repeated_lines,
                  passage_dedup.drop_repeated_passages):
         assert drop(none).count() == 0
+
+
+def test_words_of_all_documents_are_counted(spark):
+    texts = spark.createDataFrame([(n, f"Word{chr(97 + n)}") for n in range(20)], "doc long, text string")
+    common = line_dedup._common_words(texts)
+    assert np.count_nonzero(common) == 20
