@@ -310,3 +310,15 @@ def test_words_of_all_documents_are_counted(spark):
     texts = spark.createDataFrame([(n, f"Word{chr(97 + n)}") for n in range(20)], "doc long, text string")
     common = line_dedup._common_words(texts)
     assert np.count_nonzero(common) == 20
+
+
+def test_shared_word_pairs_are_matched_from_packed_rows():
+    keys = np.repeat(np.array([5, 6, 7], np.uint64), [3, 6, 1])
+    lines = np.array([1, 2, 3, *range(1, 7), 9], np.uint64)
+    packed = line_dedup._packed(np.tile(keys, 500), np.tile(lines, 500), 2)
+    assert packed.num_rows == 2 and packed.nbytes < 17 * 500 * len(keys)
+    read = [np.frombuffer(b"".join(packed[c].to_pylist()), np.uint64) for c in ("keys", "lines")]
+    key, a, b, alone = line_dedup._sharing(*read)
+    assert {frozenset(pair) for pair in zip(a[alone].tolist(), b[alone].tolist())} == {
+        frozenset(pair) for pair in ((1, 2), (1, 3), (2, 3))}
+    assert set(key[~alone]) == {6} and sorted(a[~alone]) == [1, 2, 3, 4, 5, 6] and len(set(b[~alone])) == 1
