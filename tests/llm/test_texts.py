@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from salesmart.llm import html_text, passage_dedup, quality
+from salesmart.llm import html_text, passage_dedup, quality, words
 
 SENTENCE = "The council met late and heard three speakers before it voted on the plan. "
 ARTICLE = f"<article><h1>Plan passes</h1><p>{SENTENCE * 3}</p><p>{SENTENCE}</p></article>"
@@ -87,3 +87,10 @@ def test_quality_scores_match_gaussian_densities(spark):
 def test_statistics_of_odd_texts_are_finite():
     odd = pa.array([None, "", " \n", "é" * 100_000, "a " * 200_000, "\U0001f600!"])
     assert np.isfinite(quality.text_statistics(odd)).all()
+
+
+def test_texts_are_worked_on_in_small_slices():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * (1 << 20)] * 13 + [None, "y" * (6 << 20)]})
+    parts = list(words.slices(batch, 0))
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([batch])
+    assert [len(part) for part in parts] == [4, 4, 4, 2, 1]
