@@ -38,6 +38,14 @@ def test_export_round_trip_keeps_odd_values(spark, scratch):
     assert counts == [1, 200, 200]
 
 
+def test_exported_files_have_no_checksum_files_beside_them(spark, scratch):
+    """Those double the number of files, and each costs more time than its few rows."""
+    export_landing_csv(assign_batches(lines(spark, *[line()] * 5), 2), f"{scratch}/landing", 2)
+    names = os.listdir(f"{scratch}/landing")
+    assert len([n for n in names if n.startswith("part-")]) == 3
+    assert not [n for n in names if n.startswith(".part-")]
+
+
 def test_header_names_normalise_and_clash():
     assert normalized_names([" Order.ID ", "Ship.Mode"]) == ["order_id", "ship_mode"]
     with pytest.raises(HeaderError, match="a_b"):
