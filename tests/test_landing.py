@@ -46,6 +46,21 @@ def test_exported_files_have_no_checksum_files_beside_them(spark, scratch):
     assert not [n for n in names if n.startswith(".part-")]
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    for n in range(100):
+        os.makedirs(f"{scratch}/landing/day {n}+")
+        with open(f"{scratch}/landing/day {n}+/a.csv", "w") as file:
+            file.write(f"Order.ID,Sales\nO-{n},1\n")
+    spark.sparkContext.setJobGroup("listing", "list a landing folder")
+    rows = read_landing_folder(spark, f"{scratch}/landing")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism < 100
+    assert {(r.file_name, r.order_id) for r in rows.collect()} == {(f"day {n}+/a.csv", f"O-{n}") for n in range(100)}
+
+
 def test_header_names_normalise_and_clash():
     assert normalized_names([" Order.ID ", "Ship.Mode"]) == ["order_id", "ship_mode"]
     with pytest.raises(HeaderError, match="a_b"):
