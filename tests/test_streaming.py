@@ -75,6 +75,18 @@ def test_dedupe_keeps_the_first_file(spark, scratch):
     assert sorted((r.file_name, r.order_id) for r in kept) == [("b.csv", "EU-2012-000000001"), ("c.csv", "new")]
 
 
+def test_dedupe_picks_one_of_the_copies_in_a_file_without_moving_rows(spark, scratch):
+    landing, out = f"{scratch}/l", f"{scratch}/o"
+    copies = [line(order_id=o, file_name="a.csv", arrival_time=t) for o, t in
+              [("A", "2"), ("A", "1"), ("A", "1"), ("B", None), ("B", "1"), ("B", None)]]
+    _land(lines(spark, *copies), landing)
+    listing = spark.createDataFrame([("a.csv", dt.datetime(2024, 1, 1))], "file_name string, written_at timestamp_ntz")
+    kept = merge.streaming_dedupe(spark, landing, listing, f"{scratch}/c", out).collect()
+    assert sorted((r["order_id"], r["arrival_time"]) for r in kept) == [("A", "1"), ("B", None)]
+    # Rows are stored as they land; before they are, no step gathers the copies of a content.
+    assert spark.read.parquet(f"{out}/candidates").count() == len(copies)
+
+
 def test_upsert_fixes_new_customers_by_first_file(spark, scratch):
     landing, cp, out = f"{scratch}/landing", f"{scratch}/cp", f"{scratch}/out"
     listing = spark.createDataFrame(
